@@ -44,21 +44,22 @@ NATIONAL = Grain("brasil", ["ano", "ID_Rede"], None, None)
 GRAINS = (MUNICIPAL, STATE, NATIONAL)
 
 
-def municipal_counts(silver: DataFrame, codes: CodeTables) -> DataFrame:
-    """Student counts per (ano, id_municipio, UF, ID_Rede, Rede).
-
-    Rows missing any of the five keys are left out.  alunos_avaliados counts
-    non-null student ids (absentees included, without distinct); the other
-    counts take rows whose label equals the label of code 1, whatever the id.
-    The aggregate is algebraic, so a municipality holding a large share of all
-    rows is combined map-side before the shuffle.
+def student_groups(silver: DataFrame, codes: CodeTables) -> DataFrame:
+    """Student counts per (ano, id_municipio, UF, ID_Rede, Rede), null keys included.
+
+    `rows` counts every row of a group.  alunos_avaliados counts non-null
+    student ids (absentees included, without distinct); the other counts take
+    rows whose label equals the label of code 1, whatever the id.  The
+    aggregate is algebraic, so a municipality holding a large share of all rows
+    is combined map-side before the shuffle.  Groups with a null key are the
+    rows the facts exclude (see complete_groups and excluded_rows).
     """
-    kept = filter_complete_keys(silver, FACT_KEYS)
 
     def labelled(column: str, label: Column) -> Column:
         return F.count_if(F.col(column) == label)
 
-    return kept.groupBy(*FACT_KEYS).agg(
+    return silver.groupBy(*FACT_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count("id_aluno").alias("alunos_avaliados"),
         labelled("alfabetizado", codes.alfabetizado.label_of(1)).alias("alunos_alfabetizados"),
         labelled("presenca", codes.presenca.label_of(1)).alias("alunos_presentes"),
@@ -66,6 +67,24 @@ def municipal_counts(silver: DataFrame, codes: CodeTables) -> DataFrame:
     )
 
 
+def complete_groups(groups: DataFrame) -> DataFrame:
+    """Groups whose five keys are all present: the municipal counts of the facts."""
+    return filter_complete_keys(groups, FACT_KEYS).drop("rows")
+
+
+def excluded_rows(groups: DataFrame) -> DataFrame:
+    """One row, `excluded_rows`: student rows left out of the facts for a missing key."""
+    any_missing = F.lit(False)
+    for k in FACT_KEYS:
+        any_missing = any_missing | F.col(k).isNull()
+    return groups.agg(F.coalesce(F.sum(F.when(any_missing, F.col("rows"))), F.lit(0)).cast("bigint").alias("excluded_rows"))
+
+
+def municipal_counts(silver: DataFrame, codes: CodeTables) -> DataFrame:
+    """Counts per (ano, id_municipio, UF, ID_Rede, Rede) over rows with all five keys."""
+    return complete_groups(student_groups(silver, codes))
+
+
 def rollup(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Sum the four counts of a finer grain up to `keys`."""
     return counts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
@@ -160,8 +179,34 @@ def dimension(silver: DataFrame, name: str) -> DataFrame:
     """Distinct members seen among all Silver students (nulls are members too),
     ordered by the dimension's sort column with nulls last."""
     columns, order = DIMENSIONS[name]
-    return silver.select(*columns).distinct().orderBy(F.asc_nulls_last(order), *[F.asc_nulls_last(c) for c in columns])
+    return sort_dimension(silver.select(*columns).distinct(), name)
+
+
+def sort_dimension(members: DataFrame, name: str) -> DataFrame:
+    columns, order = DIMENSIONS[name]
+    return members.orderBy(F.asc_nulls_last(order), *[F.asc_nulls_last(c) for c in columns])
+
+
+def dimension_members(silver: DataFrame) -> DataFrame:
+    """Members of all four dimensions from one pass over Silver.
+
+    One grouping-sets aggregate replaces four distinct scans; `gid` (Spark's
+    grouping id) tells the dimensions apart, and real nulls stay members.
+    """
+    columns = list(dict.fromkeys(c for cols, _ in DIMENSIONS.values() for c in cols))
+    sets = [cols for cols, _ in DIMENSIONS.values()]
+    return silver.groupingSets(sets, *columns).agg(F.grouping_id().alias("gid"))
+
+
+def split_dimensions(members: DataFrame) -> dict[str, DataFrame]:
+    """The four sorted dimensions from dimension_members() output."""
+    columns = [c for c in members.columns if c != "gid"]
+    out = {}
+    for name, (cols, _) in DIMENSIONS.items():
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+        out[name] = sort_dimension(members.where(F.col("gid") == gid).select(*cols), name)
+    return out
 
 
 def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    return {name: dimension(silver, name) for name in DIMENSIONS}
+    return split_dimensions(dimension_members(silver))
