@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,7 @@ from letralake.operators.star import (
 )
 from letralake.plans.metrics import RunRecorder
 from letralake.session import shared_dir
+from letralake.sources.paths import has_table
 from letralake.sources.lake import BRONZE, GOLD_DIMENSIONS, GOLD_FACTS, SILVER, STREAMED_BRONZE, Lake
 from letralake.sources.tables import SOURCE_TABLES, TARGET_TABLES
 
@@ -123,8 +125,8 @@ def read_landed_events(lake: Lake, include_streamed: bool = True) -> DataFrame:
     frames = []
     if lake.exists(BRONZE, EVENT_TABLE):
         frames.append(parse_events(lake.read(BRONZE, EVENT_TABLE)))
-    if include_streamed and lake.exists("bronze/streaming", "alunos"):
-        frames.append(lake.spark.read.schema(STREAMED_EVENT_SCHEMA).parquet(lake.path("bronze/streaming", "alunos")))
+    if include_streamed:
+        frames.append(read_streamed_bronze(lake))
     if not frames:
         return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
     out = frames[0]
@@ -133,6 +135,23 @@ def read_landed_events(lake: Lake, include_streamed: bool = True) -> DataFrame:
     return out
 
 
+def read_streamed_bronze(lake: Lake) -> DataFrame:
+    """Every event file landed by the stream: arquivo, the twelve parsed fields, corrupt.
+
+    Batches live in folders named by batch id; the listing is recursive so those
+    folder names are not read as a column.
+    """
+    path = f"{lake.root}/{STREAMED_BRONZE}"
+    if not has_table(lake.spark, path):
+        return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
+    try:
+        return lake.spark.read.schema(STREAMED_EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
+
+
 # --------------------------------------------------------------------------- Silver
 
 

@@ -577,3 +577,30 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     metrics = _batch_run_metrics(spark, folder)
     return summarize_run(metrics.where(F.col("stage").isin("bronze", "silver", "gold")))
 
+
+
+# --------------------------------------------------------------------------- streams over the event table
+
+
+def stream_running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Live counts of distinct streamed events per (ano, id_municipio, rede), as of the last trigger."""
+    from letralake.streaming.events import event_table_stream, run_to_table, running_counts
+
+    lake = _lake(spark, "stream_running_counts")
+    path = f"{lake.root}/gold/live/contagem_eventos"
+    run_to_table(running_counts(event_table_stream(spark, table_path(folder, "eventos_alunos"))), path,
+                 f"{lake.root}/_checkpoints/contagem_eventos")
+    return spark.read.parquet(path).select(
+        "ano", "id_municipio", "rede", *[F.col(c).cast("bigint") for c in ["events", "present", "literate"]]
+    )
+
+
+def event_arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: files, bad files and first arrivals of events, from the landed event stream."""
+    from letralake.streaming.events import arrivals_per_day, event_table_stream, land_arrivals
+
+    lake = _lake(spark, "event_arrivals_per_day")
+    path = f"{lake.root}/bronze/chegadas"
+    land_arrivals(event_table_stream(spark, table_path(folder, "eventos_alunos")), path,
+                  f"{lake.root}/_checkpoints/chegadas")
+    return arrivals_per_day(spark.read.parquet(path))

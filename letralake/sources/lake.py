@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from letralake.sources.paths import has_table
+
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD_DIMENSIONS = "gold/dimensions"
@@ -34,6 +36,8 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     stream logs) are not data and are skipped by the file listing.  Only file
     metadata is read, never file contents.
     """
+    if not has_table(spark, path):
+        return 0
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         total = files.select(F.sum("length")).first()[0]
@@ -88,11 +92,7 @@ class Lake:
         return df
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return has_table(self.spark, self.path(layer, table))
 
     def size(self, layer: str, table: str | None = None) -> int:
         """Stored bytes of one table, or of a whole layer."""
