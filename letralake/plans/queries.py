@@ -604,3 +604,31 @@ def event_arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
     land_arrivals(event_table_stream(spark, table_path(folder, "eventos_alunos")), path,
                   f"{lake.root}/_checkpoints/chegadas")
     return arrivals_per_day(spark.read.parquet(path))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def risk_of_missing_2030(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality-network pairs scored by a logistic model for the risk of missing the 2030 target.
+
+    The model learns, from every assessed year with a target, whether the rate
+    fell short given the previous year's indicators and the gain the target
+    required; it then scores each place's latest indicators against its 2030
+    target.
+    """
+    from letralake.operators.models import risk_scoring_rows, risk_training_rows, score_risk, train_risk_model
+
+    m = _model(spark, folder)
+    fact = m.facts.municipal.checkpoint()
+    model = train_risk_model(risk_training_rows(fact))
+    return score_risk(model, risk_scoring_rows(fact, m.silver_target("meta_alfabetizacao_municipio")))
+
+
+def cluster_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities grouped by k-means on their literacy, attendance and completion rates."""
+    from letralake.operators.models import cluster_profiles, municipality_profiles
+
+    m = _model(spark, folder)
+    clustered, _ = cluster_profiles(municipality_profiles(m.facts.municipal.checkpoint()))
+    return clustered.drop("standardized")
