@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from letralake.operators.literacy import (
     SILVER_STUDENT_COLUMNS,
@@ -87,19 +86,16 @@ class LiteracyModel:
         )
 
     @cached_property
-    def dimensions(self) -> dict[str, DataFrame]:
-        return dimensions(self.silver)
-
-    def label_of_code(self, which: str, code: int = 1):
-        return getattr(self.codes, which).label_of(code)
-
+    def rates(self) -> Facts:
+        """The three facts without targets (meta null), for analyses that never read them.
 
-def kept_by_fact_rules(silver: DataFrame) -> DataFrame:
-    """Silver rows with all five fact keys present."""
-    from letralake.operators.literacy import FACT_KEYS
+        They do not depend on the target tables, so a conflict there does not
+        block them.
+        """
+        return build_facts(self.counts, None, None, None)
 
-    return silver.dropna(how="any", subset=FACT_KEYS)
+    @cached_property
+    def dimensions(self) -> dict[str, DataFrame]:
+        return dimensions(self.silver)
 
 
-def is_label(column: str, label) -> F.Column:
-    return F.col(column) == label

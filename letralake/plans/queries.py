@@ -217,7 +217,7 @@ def dim_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def literacy_trend_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.literacy_trend(_model(spark, folder).facts.municipal)
+    return analysis.literacy_trend(_model(spark, folder).rates.municipal)
 
 
 def target_attainment_municipal(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +230,7 @@ def worst_gap_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.state_ranking(_model(spark, folder).facts.state)
+    return analysis.state_ranking(_model(spark, folder).rates.state)
 
 
 def weighted_literacy_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +271,7 @@ def project_rate_2030(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_grains(spark: SparkSession, folder: str) -> DataFrame:
-    f = _model(spark, folder).facts
+    f = _model(spark, folder).rates
     return analysis.reconcile_grains(f.municipal, f.state, f.national)
 
 
@@ -443,8 +443,10 @@ def encode_network(spark: SparkSession, folder: str) -> DataFrame:
     labels = profile.union_all([read_table(spark, folder, t).select("rede") for t in TARGET_TABLES])
     values = labels.groupBy("rede").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     codes = read_table(spark, folder, "codigo_rede")
-    return left_lookup(values.withColumn("Rede", strip(F.col("rede"))), codes, F.col("Rede"), "Rede",
-                       {"ID_tipo_rde": "ID_Rede"}).select("rede", "Rede", "ID_Rede", "rows")
+    # `rede` and `Rede` differ only in case, so the stripped label keeps a private name until the end.
+    stripped = values.withColumn("__label", strip(F.col("rede")))
+    return left_lookup(stripped, codes, F.col("__label"), "Rede", {"ID_tipo_rde": "ID_Rede"}).select(
+        "rede", F.col("__label").alias("Rede"), "ID_Rede", "rows")
 
 
 def enrich_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,5 +632,5 @@ def cluster_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     from letralake.operators.models import cluster_profiles, municipality_profiles
 
     m = _model(spark, folder)
-    clustered, _ = cluster_profiles(municipality_profiles(m.facts.municipal.checkpoint()))
+    clustered, _ = cluster_profiles(municipality_profiles(m.rates.municipal.checkpoint()))
     return clustered.drop("standardized")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -21,6 +22,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, places: int):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -32,9 +35,9 @@ def _norm(value, places: int):
     return value
 
 
-def rows_of_spark(df, columns: list[str] | None = None) -> list[tuple]:
-    columns = columns or df.columns
-    return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
+def rows_of_spark(df) -> list[tuple]:
+    """Rows in the frame's own column order (names like `rede` and `Rede` may both occur)."""
+    return [tuple(r) for r in df.collect()]
 
 
 def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
