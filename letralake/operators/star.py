@@ -17,7 +17,7 @@ from letralake.functions.numbers import percentage
 from letralake.functions.text import strip
 from letralake.operators.clean import filter_complete_keys
 from letralake.operators.literacy import FACT_KEYS, CodeTables, target_year_columns
-from letralake.operators.lookup import assert_unique_keys, bounded_broadcast
+from letralake.operators.lookup import check_reference_tables
 
 COUNTS = ["alunos_avaliados", "alunos_alfabetizados", "alunos_presentes", "provas_preenchidas"]
 RATES = {
@@ -109,24 +109,21 @@ def target_of_year(targets: DataFrame, year: Column | str = "ano") -> Column:
     return F.try_element_at(F.create_map(*entries), y.cast("bigint"))
 
 
-def targets_for(grain: Grain, silver_targets: DataFrame, table_name: str) -> DataFrame:
-    """(fact keys..., meta) from a cleaned target table, unique on the fact keys.
+def targets_for(grain: Grain, checked_targets: DataFrame) -> DataFrame:
+    """(fact keys..., meta) from a cleaned target table already checked to be unique.
 
-    A repeated non-null key (two different rows after cleaning) raises an error
-    naming the key; rows with a null key part can never match and are dropped.
+    Rows with a null key part can never match and are dropped.  A broadcast
+    hint set when the table was checked carries through this projection.
     """
     place = [] if grain.target_place is None else [strip(F.col(grain.target_place)).alias(grain.place)]
-    keyed = silver_targets.select(
-        F.col("ano"), *place, F.col("ID_Rede"), target_of_year(silver_targets).alias("meta")
+    return checked_targets.select(
+        F.col("ano"), *place, F.col("ID_Rede"), target_of_year(checked_targets).alias("meta")
     ).dropna(how="any", subset=grain.keys)
-    check_keys = ["ano", grain.target_place, "ID_Rede"] if grain.target_place else ["ano", "ID_Rede"]
-    assert_unique_keys(silver_targets, check_keys, table_name)
-    return keyed
 
 
 def attach_targets(facts: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join targets (already unique on `keys`) onto aggregated fact rows."""
-    return facts.join(bounded_broadcast(targets), keys, "left")
+    """Left-join targets (unique on `keys`, sized when checked) onto aggregated fact rows."""
+    return facts.join(targets, keys, "left")
 
 
 def fact_table(counts: DataFrame, grain: Grain, targets: DataFrame | None) -> DataFrame:
@@ -146,6 +143,32 @@ class Facts:
     national: DataFrame
 
 
+TARGET_TABLE_OF = {
+    MUNICIPAL.name: "meta_alfabetizacao_municipio",
+    STATE.name: "meta_alfabetizacao_uf",
+    NATIONAL.name: "meta_alfabetizacao_brasil",
+}
+
+
+def check_targets(targets: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
+    """Check cleaned target tables (by grain name) in one job: unique on (ano, place, ID_Rede).
+
+    Two different rows sharing a complete key raise RepeatedKeyError naming the
+    key (exact copies were already merged by cleaning).  Small tables come back
+    marked for broadcast.
+    """
+    grains = {g.name: g for g in GRAINS}
+    tables = {}
+    for name, df in targets.items():
+        if df is None:
+            continue
+        g = grains[name]
+        keys = ["ano", g.target_place, "ID_Rede"] if g.target_place else ["ano", "ID_Rede"]
+        tables[TARGET_TABLE_OF[name]] = (df, keys)
+    checked = check_reference_tables(tables) if tables else {}
+    return {name: checked[TARGET_TABLE_OF[name]] for name, df in targets.items() if df is not None}
+
+
 def build_facts(
     counts: DataFrame,
     municipal_targets: DataFrame | None,
@@ -155,13 +178,17 @@ def build_facts(
     """The three facts from municipal counts (with UF) and cleaned target tables."""
     state_counts = rollup(counts, STATE.keys)
     national_counts = rollup(state_counts, NATIONAL.keys)
-    mt = None if municipal_targets is None else targets_for(MUNICIPAL, municipal_targets, "meta_alfabetizacao_municipio")
-    st = None if state_targets is None else targets_for(STATE, state_targets, "meta_alfabetizacao_uf")
-    nt = None if national_targets is None else targets_for(NATIONAL, national_targets, "meta_alfabetizacao_brasil")
+    checked = check_targets(
+        {MUNICIPAL.name: municipal_targets, STATE.name: state_targets, NATIONAL.name: national_targets}
+    )
+
+    def keyed(grain: Grain) -> DataFrame | None:
+        return targets_for(grain, checked[grain.name]) if grain.name in checked else None
+
     return Facts(
-        municipal=fact_table(counts, MUNICIPAL, mt),
-        state=fact_table(state_counts, STATE, st),
-        national=fact_table(national_counts, NATIONAL, nt),
+        municipal=fact_table(counts, MUNICIPAL, keyed(MUNICIPAL)),
+        state=fact_table(state_counts, STATE, keyed(STATE)),
+        national=fact_table(national_counts, NATIONAL, keyed(NATIONAL)),
     )
 
 

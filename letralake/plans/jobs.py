@@ -192,7 +192,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
             municipios=lake.read(BRONZE, "municipios"), check=False,
         )
         assert_unique_keys(places.municipios, ["municipio_id"], "municipios")
-        stacked = union_batch_stream(batch, events_as_students(events, codes.rede))
+        stacked = union_batch_stream(batch, events_as_students(events, codes.rede, codes.sized))
         observed = Observation("silver student input")
         stacked = stacked.observe(observed, F.count(F.lit(1)).alias("rows"))
         return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS), ["ano"], observed
@@ -205,7 +205,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
     attempt("municipios", lambda: places(2))
     attempt("codigo_uf", lambda: places(1))
     for name in TARGET_TABLES:
-        attempt(name, lambda name=name: (silver_targets(lake.read(BRONZE, name), codes.rede), None, None))
+        attempt(name, lambda name=name: (silver_targets(lake.read(BRONZE, name), codes.rede, codes.sized), None, None))
     students_df = None if "alunos" in failed else read_silver_students(lake)
     return SilverResult(students_df, failed)
 

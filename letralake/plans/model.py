@@ -22,7 +22,8 @@ from letralake.operators.literacy import (
     silver_targets,
     union_batch_stream,
 )
-from letralake.operators.star import Facts, build_facts, dimensions, municipal_counts
+from letralake.operators.star import Facts, build_facts, complete_groups, dimensions, excluded_rows, student_groups
+from letralake.session import shared_dir
 from letralake.sources.tables import load_code_tables, read_table
 
 
@@ -49,7 +50,7 @@ class LiteracyModel:
     @cached_property
     def event_students(self) -> DataFrame:
         """Parsable events as student rows, network labels turned into codes."""
-        return events_as_students(self.parsed_events, self.codes.rede)
+        return events_as_students(self.parsed_events, self.codes.rede, self.codes.sized)
 
     @cached_property
     def student_input(self) -> DataFrame:
@@ -65,16 +66,31 @@ class LiteracyModel:
         return silver_students(self.student_input, self.codes).select(*SILVER_STUDENT_COLUMNS)
 
     def silver_target(self, name: str) -> DataFrame:
-        return silver_targets(self.table(name), self.codes.rede)
+        return silver_targets(self.table(name), self.codes.rede, self.codes.sized)
 
     @cached_property
     def municipalities(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return silver_municipalities(self.table("municipios"), self.table("codigo_uf"))
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """Student counts per (ano, id_municipio, UF, ID_Rede, Rede), null keys included.
+
+        Computed once and checkpointed to the shared folder: the result is small
+        (years x municipalities x networks), every fact and the excluded-row
+        count read it, and its lineage back to the student rows is cut.
+        """
+        shared_dir(self.spark)
+        return student_groups(self.silver, self.codes).checkpoint()
+
     @cached_property
     def counts(self) -> DataFrame:
         """Municipal counts with UF and Rede, before rates and targets."""
-        return municipal_counts(self.silver, self.codes)
+        return complete_groups(self.groups)
+
+    def excluded_rows(self) -> int:
+        """Silver rows left out of the facts for a missing key."""
+        return int(excluded_rows(self.groups).first()[0])
 
     @cached_property
     def facts(self) -> Facts:

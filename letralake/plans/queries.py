@@ -32,7 +32,7 @@ from letralake.operators.literacy import union_batch_stream as stack_batch_strea
 from letralake.functions.numbers import whole_number
 from letralake.operators.lookup import lookup_join as left_lookup
 from letralake.operators.lookup import repeated_keys
-from letralake.operators.star import DIMENSIONS, MUNICIPAL, NATIONAL, STATE, excluded_rows, sort_dimension, student_groups
+from letralake.operators.star import DIMENSIONS, MUNICIPAL, NATIONAL, STATE, sort_dimension
 from letralake.plans import jobs
 from letralake.plans.metrics import RunRecorder
 from letralake.plans.metrics import run_summary as summarize_run
@@ -165,7 +165,7 @@ def _publish_fact(spark: SparkSession, folder: str, name: str, table: str) -> Da
         rec.columns = written.columns
         rec.bytes_after = written.bytes
         if table == "fato_alfabetizacao_municipio":
-            rec.excluded_rows = int(excluded_rows(student_groups(m.silver, m.codes)).first()[0])
+            rec.excluded_rows = m.excluded_rows()
     recorder.append_to(lake)
     return lake.read(GOLD_FACTS, table)
 
@@ -622,7 +622,7 @@ def risk_of_missing_2030(spark: SparkSession, folder: str) -> DataFrame:
     from letralake.operators.models import risk_scoring_rows, risk_training_rows, score_risk, train_risk_model
 
     m = _model(spark, folder)
-    fact = m.facts.municipal.checkpoint()
+    fact = m.facts.municipal
     model = train_risk_model(risk_training_rows(fact))
     return score_risk(model, risk_scoring_rows(fact, m.silver_target("meta_alfabetizacao_municipio")))
 
@@ -632,5 +632,5 @@ def cluster_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     from letralake.operators.models import cluster_profiles, municipality_profiles
 
     m = _model(spark, folder)
-    clustered, _ = cluster_profiles(municipality_profiles(m.rates.municipal.checkpoint()))
+    clustered, _ = cluster_profiles(municipality_profiles(m.rates.municipal))
     return clustered.drop("standardized")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from letralake.sources.paths import has_table
+from letralake.sources.paths import has_table, local_data_bytes
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -36,8 +36,9 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     stream logs) are not data and are skipped by the file listing.  Only file
     metadata is read, never file contents.
     """
-    if not has_table(spark, path):
-        return 0
+    local = local_data_bytes(path)
+    if local is not None:
+        return local
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         total = files.select(F.sum("length")).first()[0]

@@ -38,3 +38,21 @@ def has_table(spark: SparkSession, uri: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def local_data_bytes(path: str) -> int | None:
+    """Summed size of the data files under a local `path`; None for remote storage.
+
+    Names starting with '_' or '.' (commit markers, checksums, stream logs) and
+    anything inside such folders are skipped, as Spark's file listing does.
+    """
+    local = local_path(path)
+    if local is None:
+        return None
+    if os.path.isfile(local):
+        return os.path.getsize(local)
+    total = 0
+    for root, dirs, files in os.walk(local):
+        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
+        total += sum(os.path.getsize(os.path.join(root, f)) for f in files if not f.startswith(("_", ".")))
+    return total

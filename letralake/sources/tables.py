@@ -24,6 +24,17 @@ EVENT_TABLE = "eventos_alunos"
 ALL_TABLES = [*SOURCE_TABLES, EVENT_TABLE, *CODE_TABLES]
 
 
+# Declared layouts of the code tables, so reading them needs no schema inference.
+CODE_TABLE_SCHEMAS = {
+    "codigo_rede": "ID_tipo_rde bigint, Rede string",
+    "codigo_presenca": "ID_presenca bigint, Descricao string",
+    "codigo_alfabetizado": "id_alfabetizado bigint, descricao string",
+    "codigo_preenchimento": "id_preenchimento bigint, descricao string",
+    "codigo_uf": "id_uf bigint, sigla string, nome string, regiao string",
+    "municipios": "municipio_id bigint, Municipio string, UF string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table `name` in a folder of tables stored as `<name>.parquet`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -87,14 +98,19 @@ def scan_code_table(spark: SparkSession, path: str, schema: T.StructType | str)
     )
 
 
+def read_code_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a code table under its declared layout."""
+    return spark.read.schema(CODE_TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
 def load_code_tables(spark: SparkSession, folder: str, with_places: bool = True, check: bool = True) -> CodeTables:
     """The network, flag, municipality and state code tables of a folder."""
     return CodeTables.build(
-        rede=read_table(spark, folder, "codigo_rede"),
-        presenca=read_table(spark, folder, "codigo_presenca"),
-        alfabetizado=read_table(spark, folder, "codigo_alfabetizado"),
-        preenchimento=read_table(spark, folder, "codigo_preenchimento"),
-        municipios=read_table(spark, folder, "municipios") if with_places else None,
+        rede=read_code_table(spark, folder, "codigo_rede"),
+        presenca=read_code_table(spark, folder, "codigo_presenca"),
+        alfabetizado=read_code_table(spark, folder, "codigo_alfabetizado"),
+        preenchimento=read_code_table(spark, folder, "codigo_preenchimento"),
+        municipios=read_code_table(spark, folder, "municipios") if with_places else None,
         uf=None,
         check=check,
     )

@@ -146,7 +146,7 @@ def merge_into_silver(lake: Lake, codes: CodeTables, landed: DataFrame) -> None:
     events = read_streamed_bronze(lake)
     if lake.exists(BRONZE, EVENT_TABLE):
         events = events.unionByName(parse_events(lake.read(BRONZE, EVENT_TABLE)))
-    stacked = union_batch_stream(batch, _in_years(events_as_students(events, codes.rede), years))
+    stacked = union_batch_stream(batch, _in_years(events_as_students(events, codes.rede, codes.sized), years))
     rebuilt = silver_students(stacked, codes).select(*SILVER_STUDENT_COLUMNS)
     (
         rebuilt.write.mode("overwrite")
