@@ -237,3 +237,15 @@ def split_dimensions(members: DataFrame) -> dict[str, DataFrame]:
 
 def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     return split_dimensions(dimension_members(silver))
+
+
+def regional_rollup(counts: DataFrame, states: DataFrame) -> DataFrame:
+    """Counts summed per (ano, regiao, ID_Rede) with rates recomputed from the sums.
+
+    `counts` carry the state abbreviation UF; `states` (id_uf, sigla, nome,
+    regiao) give each state its region, matched exactly.  States without a
+    region fall under a null region rather than being dropped.
+    """
+    regions = states.select(F.col("sigla").alias("__sigla"), F.col("regiao"))
+    placed = counts.join(regions, counts["UF"] == F.col("__sigla"), "left")
+    return with_rates(rollup(placed, ["ano", "regiao", "ID_Rede"]))

@@ -634,3 +634,14 @@ def cluster_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     clustered, _ = cluster_profiles(municipality_profiles(m.rates.municipal))
     return clustered.drop("standardized")
+
+
+def regional_literacy_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, region and network: student counts summed over the region's states, rates recomputed."""
+    from letralake.operators.lookup import check_reference_tables
+    from letralake.operators.star import regional_rollup
+    from letralake.sources.tables import read_code_table
+
+    m = _model(spark, folder)
+    states = check_reference_tables({"codigo_uf": (strip_all(read_code_table(spark, folder, "codigo_uf")), "sigla")})
+    return regional_rollup(m.counts, states["codigo_uf"])

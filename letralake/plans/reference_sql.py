@@ -508,3 +508,11 @@ SCAN_PARQUET_PREFIX_SQL = """SELECT ano, id_municipio, id_escola, id_aluno, cade
 FROM alunos"""
 
 CODE_TABLE_SQL = "SELECT ID_tipo_rde, Rede FROM codigo_rede"
+
+REGIONAL_RATES_SQL = f"""WITH {FACTS_CTE},
+r AS (
+  SELECT c.ano, {_strip('u.regiao')} AS regiao, c.ID_Rede, {_SUMS.replace('sum(', 'sum(c.')}
+  FROM c_mun c LEFT JOIN codigo_uf u ON {_strip('u.sigla')} = c.UF
+  GROUP BY c.ano, {_strip('u.regiao')}, c.ID_Rede
+)
+SELECT r.ano, r.regiao, r.ID_Rede, {_measures('r')} FROM r"""
