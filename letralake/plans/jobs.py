@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,20 +172,20 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
     failed: set[str] = set()
     events = read_landed_events(lake) if events is None else events
 
-    def attempt(table: str, build: Callable[[], tuple[DataFrame, list[str] | None, Observation | None]]) -> None:
+    def attempt(table: str, build: Callable[[], tuple[DataFrame, list[str] | None, DataFrame | None]]) -> None:
         try:
             with recorder.stage("silver", table) as rec:
-                frame, partition_by, observed_input = build()
+                frame, partition_by, input_frame = build()
                 rec.bytes_before = sum(lake.size(BRONZE, t) for t in SILVER_SOURCES[table])
                 written = lake.write(frame, SILVER, table, partition_by=partition_by)
                 rec.output_rows = written.rows
-                rec.input_rows = written.rows if observed_input is None else int(observed_input.get["rows"])
+                rec.input_rows = written.rows if input_frame is None else input_frame.count()
                 rec.columns = written.columns
                 rec.bytes_after = written.bytes
         except Exception:
             failed.add(table)
 
-    def students() -> tuple[DataFrame, list[str], Observation]:
+    def students() -> tuple[DataFrame, list[str], DataFrame]:
         batch = lake.read(BRONZE, "alunos")
         places = CodeTables.build(
             codes.rede, codes.presenca.table, codes.alfabetizado.table, codes.preenchimento.table,
@@ -193,9 +193,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
         )
         assert_unique_keys(places.municipios, ["municipio_id"], "municipios")
         stacked = union_batch_stream(batch, events_as_students(events, codes.rede, codes.sized))
-        observed = Observation("silver student input")
-        stacked = stacked.observe(observed, F.count(F.lit(1)).alias("rows"))
-        return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS), ["ano"], observed
+        return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS), ["ano"], stacked
 
     def places(which: int) -> tuple[DataFrame, None, None]:
         built = silver_municipalities(lake.read(BRONZE, "municipios"), lake.read(BRONZE, "codigo_uf"))

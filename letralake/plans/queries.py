@@ -548,7 +548,7 @@ def publish_partitioned_silver(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     lake = _lake(spark, "publish_partitioned_silver")
     silver = silver_students(m.table("alunos"), m.codes).select(*SILVER_STUDENT_COLUMNS)
-    lake.write(silver, SILVER, "alunos_por_ano_uf", partition_by=["ano", "UF"])
+    lake.write(silver, SILVER, "alunos_por_ano_uf", partition_by=["ano", "UF"], replace_partitions_only=True)
     back = spark.read.schema(jobs.SILVER_STUDENT_SCHEMA).parquet(lake.path(SILVER, "alunos_por_ano_uf"))
     return back.groupBy("ano", "UF").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,21 +66,24 @@ class Lake:
         table: str,
         partition_by: list[str] | None = None,
         mode: str = "overwrite",
+        replace_partitions_only: bool = False,
     ) -> Written:
         """Replace (or append to) a table, creating folders as needed.
 
-        The row count is observed during the write itself, so no second pass
-        over the data is made.  With `partition_by` and the session's dynamic
-        partition overwrite, only the partitions present in `df` are replaced.
+        An overwrite replaces the whole table unless `replace_partitions_only`,
+        in which case only the partitions present in `df` are replaced (dynamic
+        partition overwrite).  The rows written are counted from the committed
+        Parquet files, which needs only their footers.
         """
         path = self.path(layer, table)
-        observed = Observation(f"write {layer}/{table}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        writer = df.write.mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = int(observed.get.get("rows", 0))
-        return Written(path, rows, len(df.columns), folder_bytes(self.spark, path))
+        rows = self.spark.read.parquet(path).count()
+        return Written(path, int(rows), len(df.columns), folder_bytes(self.spark, path))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table back; with `schema`, columns come in its order and types."""
