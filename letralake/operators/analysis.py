@@ -281,7 +281,7 @@ def key_overlap(events: DataFrame, batch: DataFrame, key: str = "id_aluno") -> D
     """Parsable events, those whose id also appears in the batch table, and the distinct such ids.
 
     Ids are compared after stripping; null or empty ids never match.  The batch
-    ids are reduced to distinct values before the semi-join, which Spark plans
+    ids are reduced to distinct values before the left join that marks matches, which Spark plans
     as a shuffle join when the batch side is large.
     """
     ids = events.select(strip(F.col(key)).alias("k"))

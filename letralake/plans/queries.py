@@ -26,7 +26,6 @@ from letralake.operators.literacy import (
     clean_rows,
     silver_municipalities,
     silver_students,
-    silver_targets,
 )
 from letralake.operators.literacy import union_batch_stream as stack_batch_stream
 from letralake.functions.numbers import whole_number
