@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letralake.llm import embedding_dedup, minhash_dedup, mixing, packing, sharding, vector_search
+from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, suffix_dedup, vector_search
 
 SEQUENCE_TOKENS = 2048
 # Weights that sources take in turn, in code point order of their names.
@@ -23,10 +23,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _words() -> F.Column:
+def word_count() -> F.Column:
+    """Words of `text`; 0 for a null one."""
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
 
 
+def held_out(folds: int, fold: int) -> F.Column:
+    """Whether a document is in the fold that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def vocabulary_path() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -41,7 +47,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources by weight to 150 % of the corpus, at most twice each; one row per document with the words taken."""
     documents = _table(spark, folder, "documents")
-    mixed = mixing.mix_sources(documents, F.col("source"), _words(), F.col("doc_id"), SOURCE_WEIGHTS, volume=1.5, passes=2)
+    mixed = mixing.mix_sources(documents, F.col("source"), word_count(), F.col("doc_id"), SOURCE_WEIGHTS, volume=1.5, passes=2)
     taken = F.col("size") * F.size("shards")
     return mixed.select("record.doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
@@ -78,3 +84,33 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest embeddings of every 50th one, by cosine."""
     embeddings = _table(spark, folder, "embeddings")
     return vector_search.nearest(embeddings, embeddings.where("vec_id % 50 = 0"), neighbours=5)
+
+
+def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every byte inside a 100-byte string that also starts earlier; one row per document with what is left."""
+    judged = suffix_dedup.without_repeated_strings(_table(spark, folder, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return judged.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages that an earlier document has; one row per document with its remaining text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = chunk_dedup.without_repeated_passages(documents)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "text", removed.alias("n_removed"), "removed")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a byte-level language model and a unigram baseline, both learned from six of seven."""
+    is_held_out = held_out(7, 2)
+    scored = context_tree.score_texts(_table(spark, folder, "documents"), ~is_held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"]
+    return scored.select("doc_id", is_held_out.alias("held_out"), *columns)
+
+
+def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade the quality of every document by rules learned from the labels of two of three."""
+    is_held_out = held_out(3, 1)
+    scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~is_held_out)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
