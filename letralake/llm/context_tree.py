@@ -28,6 +28,7 @@ WORD_SHARE = 2e-7
 # The token after the last word of a text.
 END = -1
 _SLICE_BYTES = 4_000_000
+_HELD_KEYS = 6_000_000
 
 
 def byte_strings(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +65,33 @@ def _words(text: np.ndarray) -> np.ndarray:
     return span_ids(prefix_table(text), starts, ends).view(np.int64)
 
 
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(back, np.concatenate(counts)).astype(np.int64)
+
+
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words and byte strings, combined over a task for as long as they fit into _HELD_KEYS."""
+    held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+
+    def release() -> Iterator[pa.RecordBatch]:
+        for is_word, (keys, counts) in held.items():
+            if keys:
+                distinct, number = _merged(keys, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), is_word)), pa.array(distinct), pa.array(number)], ["is_word", "key", "n"])
+                keys.clear()
+                counts.clear()
+
     for batch in batches:
         for _, texts in _slices(batch):
             words = np.concatenate([np.full(len(texts), END), *map(_words, texts)])
             for is_word, found in ((True, words), (False, byte_strings(texts)[0])):
-                keys, counts = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_word)), pa.array(keys), pa.array(counts)], ["is_word", "key", "n"])
+                for parts, more in zip(held[is_word], np.unique(found, return_counts=True), strict=True):
+                    parts.append(more)
+            if sum(len(k) for keys, _ in held.values() for k in keys) > _HELD_KEYS:
+                yield from release()
+    yield from release()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
