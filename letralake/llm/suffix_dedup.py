@@ -63,8 +63,13 @@ class Runs:
         starts, sizes = self.starts[chosen], (self.ends - self.starts)[chosen]
         return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    def repeated(self, owned: np.ndarray, mixed: np.ndarray, owned_strings: np.ndarray) -> np.ndarray:
-        """Which strings start earlier too, in this text or an earlier document."""
+    def repeated(self, owned: np.ndarray, mixed: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Which strings start earlier too, in this text or an earlier document.
+
+        `owned` names the runs that no earlier document has as a whole, `mixed`
+        those of them that share their q-gram with other runs, and `taken` the
+        strings in the latter that an earlier document has.
+        """
         found = np.zeros(self.strings, bool)
         own = np.isin(self.ids, owned)
         found[self.places(~own)] = True
@@ -76,7 +81,7 @@ class Runs:
         if again.any() or unsure.any():
             ids = self.refined()
             inside = self.places(unsure)
-            found[inside[~np.isin(ids[inside], owned_strings)]] = True
+            found[inside[np.isin(ids[inside], taken)]] = True
             inside = self.places(again)
             later = np.ones(len(inside), bool)
             later[np.unique(ids[inside], return_index=True)[1]] = False
@@ -84,13 +89,13 @@ class Runs:
         return found
 
 
-def _first_owners(keys: list[np.ndarray], owners: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """Each key once, with its smallest owner."""
+def _by_owner(keys: list[np.ndarray], owners: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Sort by key and owner; tells which rows are the first of their key."""
     order = np.lexsort((owners, *keys))
     keys, owners = [k[order] for k in keys], owners[order]
     first = np.ones(len(owners), bool)
     first[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (*keys, owners)], [*names, "owner"])
+    return first, keys, owners
 
 
 def _array(values: pa.ListScalar) -> np.ndarray:
@@ -111,10 +116,12 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Runs(text, length) for text in batch.column(1).to_pylist()]
-            owners = np.repeat(batch.column(0).to_numpy(), [len(r.ids) for r in found])
+            found = [(runs.ids, runs.grams) for runs in (Runs(text, length) for text in batch.column(1).to_pylist())]
+            owners = np.repeat(batch.column(0).to_numpy(), [len(ids) for ids, _ in found])
             if len(owners):
-                yield _first_owners([np.concatenate([r.ids for r in found]), np.concatenate([r.grams for r in found])], owners, ["run", "gram"])
+                keys = [np.concatenate(x) for x in zip(*found, strict=True)]
+                first, (run, gram), owners = _by_owner(keys, owners)
+                yield pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (run, gram, owners)], ["run", "gram", "owner"])
 
     # The runs of a q-gram meet in one partition; equal ones are combined before that, batch by batch.
     long_texts = texts.where(F.octet_length("text") >= length)
@@ -135,10 +142,13 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
                     found.append(own.refined()[own.places(np.isin(own.ids, _array(mixed)))])
                     owners.append(np.full(len(found[-1]), owner))
             if found:
-                yield _first_owners([np.concatenate(found)], np.concatenate(owners), ["string"])
+                first, (string,), owner = _by_owner([np.concatenate(found)], np.concatenate(owners))
+                yield pa.RecordBatch.from_arrays([pa.array(np.where(first, string, owner)), pa.array(~first), pa.array(string), pa.array(owner)], ["meets", "late", "string", "owner"])
 
-    strings = known.select("owner", "text", "mixed").mapInArrow(strings_of, "string long, owner long")
-    strings = strings.groupBy("string").agg(F.min("owner").alias("owner")).groupBy("owner").agg(F.collect_list("string").alias("owned_strings"))
+    # A string meets its other owners, but those that its batch already found late stay with their document.
+    strings = known.select("owner", "text", "mixed").mapInArrow(strings_of, "meets long, late boolean, string long, owner long")
+    earliest = F.min("owner").over(Window.partitionBy("meets", "late"))
+    taken = strings.withColumn("earliest", earliest).where("late or owner > earliest").groupBy("owner").agg(F.collect_list("string").alias("taken"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,6 +170,6 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "removed"]
             )
 
-    judged = known.join(strings, "owner", "left").select("owner", "text", "owned", "mixed", "owned_strings")
+    judged = known.join(taken, "owner", "left").select("owner", "text", "owned", "mixed", "taken")
     result = judged.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: bigint, end: bigint>>")
     return result.withColumn("doc_id", F.when(F.col("doc_id") != F.lit(-(1 << 63)), F.col("doc_id")))
