@@ -46,7 +46,7 @@ class Runs:
         self.starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         self.ends = np.concatenate([self.starts[1:], [self.strings]])
         self.grams = least[self.starts].view(np.int64)
-        self.ids = span_ids(table, self.starts, self.ends + (length - 1)).view(np.int64)
+        self.ids = span_ids(table, self.starts, self.ends + (length - 1)).view(np.int64) & ~np.int64(1)
 
     def refined(self) -> np.ndarray:
         """The id of each string: its q-gram's bucket refined by those at later offsets."""
@@ -63,17 +63,19 @@ class Runs:
         starts, sizes = self.starts[chosen], (self.ends - self.starts)[chosen]
         return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    def repeated(self, owned: np.ndarray, mixed: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    def unsure(self, owned: np.ndarray) -> np.ndarray:
+        """The owned runs that share their q-gram with other runs, which the last bit of an owned id says."""
+        return np.isin(self.ids | 1, owned)
+
+    def repeated(self, owned: np.ndarray, taken: np.ndarray) -> np.ndarray:
         """Which strings start earlier too, in this text or an earlier document.
 
-        `owned` names the runs that no earlier document has as a whole, `mixed`
-        those of them that share their q-gram with other runs, and `taken` the
-        strings in the latter that an earlier document has.
+        `owned` names the runs that no earlier document has as a whole, and
+        `taken` the strings in unsure ones that an earlier document has.
         """
         found = np.zeros(self.strings, bool)
-        own = np.isin(self.ids, owned)
-        found[self.places(~own)] = True
-        unsure = own & np.isin(self.ids, mixed)
+        found[self.places(~np.isin(self.ids, owned & ~np.int64(1)))] = True
+        unsure = self.unsure(owned)
         # Within the text, a string recurs only if its q-gram does.
         ordered = np.sort(self.buckets)
         recurring = ordered[1:][ordered[1:] == ordered[:-1]].view(np.int64)
@@ -127,8 +129,8 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
     long_texts = texts.where(F.octet_length("text") >= length)
     runs = long_texts.mapInArrow(runs_of, "run long, gram long, owner long").repartition("gram").groupBy("gram", "run").agg(F.min("owner").alias("owner"))
     is_mixed = F.count("*").over(Window.partitionBy("gram")) > 1
-    runs = runs.select("owner", "run", F.when(is_mixed, F.col("run")).alias("mixed"))
-    owned = stored(runs.groupBy("owner").agg(F.collect_list("run").alias("owned"), F.collect_list("mixed").alias("mixed")), "owned-runs")
+    runs = runs.select("owner", (F.col("run") + is_mixed.cast("int")).alias("run"))
+    owned = stored(runs.groupBy("owner").agg(F.collect_list("run").alias("owned")), "owned-runs")
 
     # Used twice below; Spark shuffles the texts once.
     known = texts.repartition("owner").join(owned, "owner", "left")
@@ -136,19 +138,21 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
     def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, owners = [], []
-            for owner, text, mixed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                if mixed.values is not None and len(mixed.values):
+            for owner, text, owned in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), map(_array, batch.column(2)), strict=True):
+                if (owned & 1).any():
                     own = Runs(text, length)
-                    found.append(own.refined()[own.places(np.isin(own.ids, _array(mixed)))])
+                    found.append(np.unique(own.refined()[own.places(own.unsure(owned))]))
                     owners.append(np.full(len(found[-1]), owner))
             if found:
                 first, (string,), owner = _by_owner([np.concatenate(found)], np.concatenate(owners))
-                yield pa.RecordBatch.from_arrays([pa.array(np.where(first, string, owner)), pa.array(~first), pa.array(string), pa.array(owner)], ["meets", "late", "string", "owner"])
+                meets = np.where(first, string, owner)
+                yield pa.RecordBatch.from_arrays([pa.array(meets), pa.array(owner), pa.array(string, mask=first)], ["meets", "owner", "late"])
 
     # A string meets its other owners, but those that its batch already found late stay with their document.
-    strings = known.select("owner", "text", "mixed").mapInArrow(strings_of, "meets long, late boolean, string long, owner long")
-    earliest = F.min("owner").over(Window.partitionBy("meets", "late"))
-    taken = strings.withColumn("earliest", earliest).where("late or owner > earliest").groupBy("owner").agg(F.collect_list("string").alias("taken"))
+    strings = known.select("owner", "text", "owned").mapInArrow(strings_of, "meets long, owner long, late long")
+    earliest = F.min("owner").over(Window.partitionBy("meets", F.col("late").isNull()))
+    taken = strings.withColumn("earliest", earliest).where("late is not null or owner > earliest")
+    taken = taken.groupBy("owner").agg(F.collect_list(F.coalesce("late", "meets")).alias("taken"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +174,6 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "removed"]
             )
 
-    judged = known.join(taken, "owner", "left").select("owner", "text", "owned", "mixed", "taken")
+    judged = known.join(taken, "owner", "left").select("owner", "text", "owned", "taken")
     result = judged.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: bigint, end: bigint>>")
     return result.withColumn("doc_id", F.when(F.col("doc_id") != F.lit(-(1 << 63)), F.col("doc_id")))
