@@ -1,29 +1,13 @@
-"""Byte-level BPE with a cache of words, since most words of a corpus recur."""
+"""Token ids by byte-level BPE."""
 
 from __future__ import annotations
 
 import base64
-import re
-import sys
-import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
-# Words cached by each Python worker; a full cache is emptied, which only costs time.
-CACHED_WORDS = 300_000
-
-
-def _category_class(first: str) -> str:
-    """A character class body for all code points of the Unicode categories that start with `first`."""
-    ranges, start = [], None
-    for code in range(sys.maxunicode + 2):
-        inside = code <= sys.maxunicode and unicodedata.category(chr(code))[0] == first
-        if inside and start is None:
-            start = code
-        elif not inside and start is not None:
-            ranges.append(f"{re.escape(chr(start))}-{re.escape(chr(code - 1))}")
-            start = None
-    return "".join(ranges)
+# How this vocabulary family splits text before merging bytes: contractions, words, numbers, other signs, white space.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 @lru_cache(maxsize=4)
@@ -35,31 +19,7 @@ def load_encoder(vocabulary: str) -> Callable[[str], bytes]:
     """
     import tiktoken
 
-    letter, number = _category_class("L"), _category_class("N")
-    space = "\t-\r \x85\xa0  -     　"
-    # The split of this vocabulary family: contractions, words, numbers, other signs, white space.
-    pattern = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
-    split = re.compile(pattern).findall
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("corpus", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-    known: dict[str, bytes] = {}
-
-    def ids_of(word: str) -> bytes:
-        ids = known.get(word)
-        if ids is None:
-            ids = encoding.encode_to_numpy(word).tobytes()
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            if len(word) < 40:
-                known[word] = ids
-        return ids
-
-    def encode(text: str) -> bytes:
-        words = split(text)
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            return b"".join(map(ids_of, words))
-
-    return encode
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text).astype("<u4").tobytes()
