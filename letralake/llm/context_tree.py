@@ -96,8 +96,8 @@ def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after shifting small arguments up."""
+    x = np.array(x, float)
     shift = np.zeros_like(x)
-    x = x.copy()
     for _ in range(8):
         small = x < 8
         shift[small] -= np.log(x[small])

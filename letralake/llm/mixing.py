@@ -68,8 +68,7 @@ def mix_sources(
     Returns `record` (a struct of all input columns), `size`, `source_size`,
     `target` and `shards`, an array with one entry for each copy the mix takes:
     empty for records left out, never longer than `passes`.  Records are taken
-    whole, so a source's taken size falls short of its target by less than its
-    smallest record left out of the last block.  `key` identifies a record;
+    whole, so a source's taken size misses its target by half a record at most.  `key` identifies a record;
     records that share it are taken or left together.  A null source is a source
     of its own; null sizes count as 0.  Reruns over the same rows agree.
     """
@@ -96,7 +95,7 @@ def mix_sources(
     blocks = stored(blocks.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0))), "mix-blocks")
     last = blocks.where("before <= rest and rest < before + words").select("source", F.col("block").alias("cut"), (F.col("rest") - F.col("before")).alias("room"))
 
-    # The last block gives whole records, in random order, as long as they fit.
+    # The last block gives whole records, in random order, as long as each brings it closer to the target.
     cut = with_block(slim, quotas).join(last.withColumnRenamed("source", "cut_source"), F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut")))
     cut = cut.groupBy("source", "cut", "room", "mark").agg(F.sum("size").alias("size"))
     cut = cut.groupBy("source", "cut", "room").agg(F.sort_array(F.collect_list(F.struct("mark", "size"))).alias("marks"))
@@ -105,7 +104,7 @@ def mix_sources(
         "marks",
         start,
         lambda held, one: F.when(
-            one["size"] <= held["room"], F.struct((held["room"] - one["size"]).alias("room"), F.concat(held["chosen"], F.array(one["mark"])).alias("chosen"))
+            one["size"] < 2 * held["room"], F.struct((held["room"] - one["size"]).alias("room"), F.concat(held["chosen"], F.array(one["mark"])).alias("chosen"))
         ).otherwise(held),
     )
     chosen = cut.select(F.col("source").alias("cut_source"), "cut", fill["chosen"].alias("chosen"))

@@ -41,7 +41,7 @@ def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * vectors @ centres.T + (vectors**2).sum(axis=1)[:, None]
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share: float = 0.6) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share: float = 0.85) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the nearest rows of `vectors` by cosine.
 
     Both frames hold `vec_id` (long) and `embedding`; a query is not its own
