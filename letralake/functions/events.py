@@ -29,14 +29,16 @@ EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
 def is_single_json_object(text: Column | str) -> Column:
     """True when the text is exactly one complete JSON object.
 
-    Wrapping the text in brackets and asking for an array of length one rejects
-    truncated documents, trailing content and several concatenated values;
-    json_object_keys() then rejects scalars and arrays.  Never null.
+    As the first of two elements of an array, the text must leave the array at
+    length two, which rejects truncated documents, trailing content and several
+    values; json_object_keys() rejects scalars and arrays, and a strict parse
+    rejects single quotes.  Never null.
     """
     t = F.col(text) if isinstance(text, str) else text
-    one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
     is_object = F.json_object_keys(t).isNotNull()
-    return F.coalesce(one_value & is_object, F.lit(False))
+    is_strict = F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(one_value & is_object & is_strict, F.lit(False))
 
 
 def parse_event(text: Column | str) -> Column:

@@ -12,13 +12,14 @@ def whole_number(col: Column | str) -> Column:
     """Read text as a nullable whole number.
 
     The value is stripped of Unicode whitespace and read as a decimal number;
-    '3' and '3.0' give 3, while '3.5', 'x', '' and null give null.  Numeric
+    '3' and '3.0' give 3, while '3.5', 'x', '3d', '' and null give null.  Numeric
     input is accepted too, so the same rule serves codes stored as numbers.
     """
     c = F.col(col) if isinstance(col, str) else col
-    as_double = strip(c.cast("string")).try_cast("double")
-    is_whole = (~F.isnan(as_double)) & (as_double == F.floor(as_double))
-    return F.when(is_whole, as_double.try_cast("bigint")).cast("bigint")
+    text = strip(c.cast("string"))
+    # Casts alone would take Java notations such as '3d' too, and a double loses digits of long codes.
+    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("decimal(38,18)")
+    return F.when(number == F.floor(number), number.try_cast("bigint")).cast("bigint")
 
 
 def round_half_even(col: Column, places: int = 2) -> Column:

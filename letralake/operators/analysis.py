@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from letralake.functions.numbers import nan_to_null, percentage, round_half_even
 from letralake.functions.text import strip
-from letralake.operators.literacy import FACT_KEYS, FlagCodes, target_year_columns
-from letralake.operators.lookup import bounded_broadcast
+from letralake.operators.literacy import FACT_KEYS, CodeTables, FlagCodes, target_year_columns
 from letralake.operators.star import COUNTS, NATIONAL, STATE
 
 
@@ -62,7 +61,7 @@ def worst_gaps(attainment: DataFrame, municipios: DataFrame, top: int = 5) -> Da
     places = municipios.select(
         F.col("municipio_id").cast("string").alias("id_municipio"), strip(F.col("UF")).alias("UF")
     )
-    with_uf = attainment.join(bounded_broadcast(places), "id_municipio", "left")
+    with_uf = attainment.join(places, "id_municipio", "left")
     w = Window.partitionBy("ano", "UF").orderBy(F.col("gap").asc(), F.col("id_municipio").asc(), F.col("ID_Rede").asc())
     ranked = with_uf.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= top).select(
@@ -153,16 +152,51 @@ def project_to_year(fact_municipal: DataFrame, municipal_targets: DataFrame, yea
     target = F.col(column) if column else F.lit(None).cast("double")
     latest = (
         municipal_targets.where(F.col("id_municipio").isNotNull() & F.col("ID_Rede").isNotNull() & F.col("ano").isNotNull())
+        .groupBy("id_municipio", "ID_Rede", "ano")
+        .agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))  # null where rows disagree
         .groupBy("id_municipio", "ID_Rede")
-        .agg(F.max_by(target, F.col("ano")).alias(f"meta_{year}"))
+        .agg(F.max_by("target", "ano").alias(f"meta_{year}"))
     )
-    out = fitted.join(bounded_broadcast(latest), ["id_municipio", "ID_Rede"], "left")
+    out = fitted.join(latest, ["id_municipio", "ID_Rede"], "left")
     return out.withColumn("at_risk", F.col(f"projected_{year}") < F.col(f"meta_{year}"))
 
 
+def gap_trend(fact_state: DataFrame) -> DataFrame:
+    """Per state fact row: the gap between rate and target, and its change since the year assessed before."""
+    before = Window.partitionBy("UF", "ID_Rede").orderBy("ano")
+    gap = F.col("taxa_alfabetizacao") - F.col("meta")
+    rows = fact_state.select("ano", "UF", "ID_Rede", "taxa_alfabetizacao", "meta", gap.alias("gap"))
+    rows = rows.withColumns({"previous_ano": F.lag("ano").over(before), "change": F.col("gap") - F.lag("gap").over(before)})
+    columns = ["ano", "UF", "ID_Rede", "taxa_alfabetizacao", "meta"]
+    return rows.select(*columns, round_half_even(F.col("gap")).alias("gap"), "previous_ano", round_half_even(F.col("change")).alias("gap_change"))
+
+
 # --------------------------------------------------------------------------- over Silver students
 
 
+def attendance_outliers(kept: DataFrame, codes: CodeTables, least_gap: float = 10.0) -> DataFrame:
+    """Schools whose attendance rate lies `least_gap` points or more below their municipality's.
+
+    Students are counted once per school; a municipality's rate comes from the
+    sums of its schools, students without a school included.
+    """
+    schools = kept.groupBy("ano", "id_municipio", F.nullif("id_escola", F.lit("")).alias("id_escola")).agg(
+        F.count("id_aluno").alias("alunos_avaliados"),
+        F.count_if(F.col("presenca") == codes.presenca.label_of(1)).alias("alunos_presentes"),
+        F.count_if(F.col("alfabetizado") == codes.alfabetizado.label_of(1)).alias("alunos_alfabetizados"),
+    )
+    places = schools.groupBy("ano", "id_municipio").agg(percentage(F.sum("alunos_presentes"), F.sum("alunos_avaliados")).alias("taxa_presenca_municipio"))
+    rated = schools.where(F.col("id_escola").isNotNull()).join(places, ["ano", "id_municipio"])
+    rated = rated.withColumn("taxa_presenca", percentage("alunos_presentes", "alunos_avaliados"))
+    rated = rated.withColumn("gap", round_half_even(F.col("taxa_presenca") - F.col("taxa_presenca_municipio")))
+    return rated.where(F.col("gap") <= -least_gap).select(
+        "ano", "id_municipio", "id_escola", "alunos_avaliados", "alunos_presentes", "alunos_alfabetizados",
+        "taxa_presenca", "taxa_presenca_municipio", "gap",
+        percentage("alunos_alfabetizados", "alunos_avaliados").alias("taxa_alfabetizacao"),
+        percentage("alunos_alfabetizados", "alunos_presentes").alias("taxa_alfabetizacao_presentes"),
+    )
+
+
 def weighted_literacy(kept: DataFrame, literate_label: Column) -> DataFrame:
     """Per (ano, id_municipio, ID_Rede): sampling-weight sums and the weighted literacy rate."""
     weighted = F.col("alfabetizado").isNotNull() & F.col("peso_aluno").isNotNull()
@@ -271,7 +305,7 @@ def orphan_codes(student_input: DataFrame, municipios: DataFrame) -> DataFrame:
     known = municipios.select(F.col("municipio_id").cast("string").alias("id_municipio")).where(
         F.col("id_municipio").isNotNull()
     )
-    orphans = codes.join(bounded_broadcast(known), "id_municipio", "left_anti")
+    orphans = codes.join(known, "id_municipio", "left_anti")
     return orphans.groupBy("id_municipio").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ano").cast("bigint").alias("years")
     )

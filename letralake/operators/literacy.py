@@ -18,7 +18,7 @@ from letralake.functions.events import EVENT_FIELDS, parse_event
 from letralake.functions.numbers import whole_number
 from letralake.functions.text import strip
 from letralake.operators.clean import drop_duplicate_rows, nan_to_null, standardize_names, strip_strings
-from letralake.operators.lookup import BROADCAST_ROW_LIMIT, assert_unique_keys, check_reference_tables, lookup_join
+from letralake.operators.lookup import assert_unique_keys, check_reference_tables, lookup_join
 
 # Column order of the batch student table as delivered.
 STUDENT_COLUMNS = [
@@ -88,12 +88,6 @@ class CodeTables:
     preenchimento: FlagCodes  # id_preenchimento, descricao
     municipios: DataFrame | None = None  # municipio_id, Municipio, UF
     uf: DataFrame | None = None  # id_uf, sigla, nome, regiao
-    checked: bool = False  # sized and checked: small tables carry a broadcast hint
-
-    @property
-    def sized(self) -> int | None:
-        """The max_rows to pass to lookups: None once the tables were sized here."""
-        return None if self.checked else BROADCAST_ROW_LIMIT
 
     @classmethod
     def build(
@@ -127,14 +121,13 @@ class CodeTables:
             preenchimento=FlagCodes(checked["codigo_preenchimento"], "id_preenchimento", "descricao"),
             municipios=checked.get("municipios"),
             uf=checked.get("codigo_uf"),
-            checked=check,
         )
 
 
 # --------------------------------------------------------------------------- decoders
 
 
-def decode_network(df: DataFrame, rede: DataFrame, column: str = "rede", max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def decode_network(df: DataFrame, rede: DataFrame, column: str = "rede") -> DataFrame:
     """Replace a network code column by ID_Rede and Rede from the network table.
 
     The code is read as a whole number; a miss loses the code (both outputs null).
@@ -146,28 +139,27 @@ def decode_network(df: DataFrame, rede: DataFrame, column: str = "rede", max_row
         "ID_tipo_rde",
         {"ID_tipo_rde": "ID_Rede", "Rede": "Rede"},
         drop=(column,),
-        max_rows=max_rows,
     )
 
 
-def encode_network(df: DataFrame, rede: DataFrame, column: str = "rede", max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def encode_network(df: DataFrame, rede: DataFrame, column: str = "rede") -> DataFrame:
     """Rename a network label column to Rede (in place) and append its ID_Rede.
 
     The label must equal a code-table label exactly; case and accents count.
     """
     renamed = df.withColumnRenamed(column, "Rede")
-    return lookup_join(renamed, rede, F.col("Rede"), "Rede", {"ID_tipo_rde": "ID_Rede"}, max_rows=max_rows)
+    return lookup_join(renamed, rede, F.col("Rede"), "Rede", {"ID_tipo_rde": "ID_Rede"})
 
 
-def decode_flag(df: DataFrame, column: str, codes: FlagCodes, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def decode_flag(df: DataFrame, column: str, codes: FlagCodes) -> DataFrame:
     """Replace a 0/1 code column by its label, in the same position."""
     return lookup_join(
-        df, codes.table, whole_number(F.col(column)), codes.key, {}, replace={column: codes.label}, max_rows=max_rows
+        df, codes.table, whole_number(F.col(column)), codes.key, {}, replace={column: codes.label}
     )
 
 
 def enrich_municipality(
-    df: DataFrame, municipios: DataFrame, column: str = "id_municipio", max_rows: int | None = BROADCAST_ROW_LIMIT
+    df: DataFrame, municipios: DataFrame, column: str = "id_municipio"
 ) -> DataFrame:
     """Append Municipio and UF of the municipality whose code, as text, equals `column`."""
     ref = municipios.select(
@@ -175,7 +167,7 @@ def enrich_municipality(
         strip(F.col("Municipio")).alias("Municipio"),
         strip(F.col("UF")).alias("UF"),
     )
-    return lookup_join(df, ref, F.col(column), "municipio_key", {"Municipio": "Municipio", "UF": "UF"}, max_rows=max_rows)
+    return lookup_join(df, ref, F.col(column), "municipio_key", {"Municipio": "Municipio", "UF": "UF"})
 
 
 def enrich_state(df: DataFrame, uf: DataFrame, column: str = "sigla_uf") -> DataFrame:
@@ -205,26 +197,25 @@ def silver_students(df: DataFrame, codes: CodeTables) -> DataFrame:
     equal only after decoding stay separate.
     """
     df = clean_rows(df)
-    sized = codes.sized
     if "rede" in df.columns:
-        df = decode_network(df, codes.rede, max_rows=sized)
+        df = decode_network(df, codes.rede)
     if "presenca" in df.columns:
-        df = decode_flag(df, "presenca", codes.presenca, max_rows=sized)
+        df = decode_flag(df, "presenca", codes.presenca)
     if "alfabetizado" in df.columns:
-        df = decode_flag(df, "alfabetizado", codes.alfabetizado, max_rows=sized)
+        df = decode_flag(df, "alfabetizado", codes.alfabetizado)
     if "preenchimento_caderno" in df.columns:
-        df = decode_flag(df, "preenchimento_caderno", codes.preenchimento, max_rows=sized)
+        df = decode_flag(df, "preenchimento_caderno", codes.preenchimento)
     if "sigla_uf" in df.columns and codes.uf is not None:
         df = enrich_state(df, codes.uf)
     if "id_municipio" in df.columns and codes.municipios is not None:
-        df = enrich_municipality(df, codes.municipios, max_rows=sized)
+        df = enrich_municipality(df, codes.municipios)
     return df
 
 
-def silver_targets(df: DataFrame, rede: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def silver_targets(df: DataFrame, rede: DataFrame) -> DataFrame:
     """Clean a target table and give each row the network code of its label."""
     df = clean_rows(df)
-    return encode_network(df, rede, max_rows=max_rows) if "rede" in df.columns else df
+    return encode_network(df, rede) if "rede" in df.columns else df
 
 
 def target_year_columns(df: DataFrame) -> dict[int, str]:
@@ -274,7 +265,7 @@ def parse_events(events: DataFrame, text: str = "conteudo", keep: tuple[str, ...
     )
 
 
-def events_as_students(parsed: DataFrame, rede: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def events_as_students(parsed: DataFrame, rede: DataFrame) -> DataFrame:
     """Parsable events in the batch student layout, network labels turned into codes.
 
     A label that equals a network label exactly after stripping becomes that
@@ -287,7 +278,6 @@ def events_as_students(parsed: DataFrame, rede: DataFrame, max_rows: int | None
         strip(F.col("rede")),
         "Rede",
         {"code_text": "__code_text"},
-        max_rows=max_rows,
     ).select(
         *[F.coalesce(F.col("__code_text"), F.col("rede")).alias("rede") if c == "rede" else F.col(c) for c in EVENT_FIELDS]
     )

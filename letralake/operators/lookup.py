@@ -1,28 +1,10 @@
-"""Lookups against small reference tables, with size and cardinality checks."""
+"""Lookups against reference tables, with cardinality checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table (in rows) that is shipped to every executor.  Code
-# tables hold a handful of rows and the municipality table a few thousand;
-# anything above the bound joins by shuffle, where adaptive execution may
-# still pick a broadcast from the sizes it measures at run time.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only after checking it holds at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap even when the
-    table turns out to be large; a large table is returned unmarked.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def repeated_keys(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """Key values held by more than one row; rows with a null key part are ignored.
 
@@ -63,52 +45,25 @@ def assert_unique_keys(df: DataFrame, keys: list[str], table_name: str) -> None:
         )
 
 
-# Largest code table (in rows) whose keys are checked on the driver.  Code
-# tables hold a handful of rows; the municipality table a few thousand.
-CODE_TABLE_ROW_LIMIT = 50_000
+def check_reference_tables(tables: dict[str, tuple[DataFrame, str | list[str]]]) -> dict[str, DataFrame]:
+    """Check in one Spark job that several reference tables are unique on their keys.
 
-
-def check_reference_tables(
-    tables: dict[str, tuple[DataFrame, str | list[str]]], max_rows: int = BROADCAST_ROW_LIMIT
-) -> dict[str, DataFrame]:
-    """Check several reference tables in one Spark job and mark the small ones for broadcast.
-
-    `tables` maps a name to (table, key column or columns).  The job reads the
-    complete keys of each table, at most CODE_TABLE_ROW_LIMIT + 1 per table and
-    with no shuffle, so a table within the bound is checked exactly and
-    proven small enough to broadcast.  A larger table is checked by an
-    aggregate instead and is broadcast only if its row count allows.  A table
-    holding a complete key twice raises RepeatedKeyError naming the key.
-    Returns the tables, the small ones wrapped in a broadcast hint that later
-    projections and joins keep.
+    `tables` maps a name to (table, key column or columns).  The keys of all
+    tables are counted by one aggregate, whatever their sizes, and only a key
+    held twice reaches the driver; it raises RepeatedKeyError.  Returns the tables.
     """
-    bound = CODE_TABLE_ROW_LIMIT + 1
     parts = []
     for name, (df, key) in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
-        complete = F.lit(True)
-        for k in keys:
-            complete = complete & F.col(k).isNotNull()
-        key_text = F.to_json(F.struct(*[F.col(k) for k in keys]))
-        parts.append(df.where(complete).select(F.lit(name).alias("table_name"), key_text.alias("k")).limit(bound))
-    sample = parts[0]
+        complete = df.dropna(how="any", subset=keys)
+        parts.append(complete.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*keys)).alias("k")))
+    stacked = parts[0]
     for part in parts[1:]:
-        sample = sample.unionByName(part)
-    seen: dict[str, list[str]] = {name: [] for name in tables}
-    for row in sample.collect():
-        seen[row["table_name"]].append(row["k"])
-    out = {}
-    for name, (df, key) in tables.items():
-        keys = [key] if isinstance(key, str) else list(key)
-        found = seen[name]
-        if len(found) < bound:
-            if len(set(found)) != len(found):
-                assert_unique_keys(df, keys, name)
-            out[name] = F.broadcast(df)
-            continue
-        assert_unique_keys(df, keys, name)
-        out[name] = bounded_broadcast(df, max_rows)
-    return out
+        stacked = stacked.unionByName(part)
+    for row in stacked.groupBy("table_name", "k").count().where("count > 1").limit(1).collect():
+        df, key = tables[row["table_name"]]
+        assert_unique_keys(df, [key] if isinstance(key, str) else list(key), row["table_name"])
+    return {name: df for name, (df, _) in tables.items()}
 
 
 def lookup_join(
@@ -119,7 +74,6 @@ def lookup_join(
     columns: dict[str, str],
     drop: tuple[str, ...] = (),
     replace: dict[str, str] | None = None,
-    max_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join `reference` on left_key = reference[right_key] and append `columns`.
 
@@ -130,16 +84,13 @@ def lookup_join(
     reference column that differs from a data column only in case (`Rede` and
     `rede`) never makes a name ambiguous.  A miss or a null key gives nulls.
     The row count of `df` is kept when the reference is unique on its key,
-    which callers check with assert_unique_keys().  With `max_rows` None the
-    caller has already sized the reference (see check_reference_tables) and no
-    further check runs.
+    which callers check with check_reference_tables().  Spark picks the join from
+    the sizes of both sides.
     """
     replace = replace or {}
     wanted = list(dict.fromkeys([right_key, *columns, *replace.values()]))
     private = {name: f"__ref_{i}" for i, name in enumerate(wanted)}
     ref = reference.select(*[F.col(f"`{name}`").alias(alias) for name, alias in private.items()])
-    if max_rows is not None:
-        ref = bounded_broadcast(ref, max_rows)
     joined = df.join(ref, left_key == F.col(private[right_key]), "left")
     kept = []
     for c in df.columns:

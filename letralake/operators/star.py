@@ -3,7 +3,7 @@
 Counts are additive, so the state and national facts are sums of the finer
 grain rather than new passes over student rows, and rates are recomputed from
 the summed counts at each grain (never averaged).  Targets are joined last, on
-already-aggregated rows, after checking the target side is unique on its key.
+already-aggregated rows.
 """
 
 from __future__ import annotations
@@ -109,20 +109,29 @@ def target_of_year(targets: DataFrame, year: Column | str = "ano") -> Column:
     return F.try_element_at(F.create_map(*entries), y.cast("bigint"))
 
 
-def targets_for(grain: Grain, checked_targets: DataFrame) -> DataFrame:
-    """(fact keys..., meta) from a cleaned target table already checked to be unique.
+def _keyed_targets(grain: Grain, targets: DataFrame) -> DataFrame:
+    """(fact keys..., least, most): the range of that year's values in a cleaned target table.
 
-    Rows with a null key part can never match and are dropped.  A broadcast
-    hint set when the table was checked carries through this projection.
+    Rows with a null key part can never match and are dropped.
     """
     place = [] if grain.target_place is None else [strip(F.col(grain.target_place)).alias(grain.place)]
-    return checked_targets.select(
-        F.col("ano"), *place, F.col("ID_Rede"), target_of_year(checked_targets).alias("meta")
-    ).dropna(how="any", subset=grain.keys)
+    rows = targets.select(F.col("ano"), *place, F.col("ID_Rede"), target_of_year(targets).alias("meta"))
+    return rows.dropna(how="any", subset=grain.keys).groupBy(*grain.keys).agg(F.min("meta").alias("least"), F.max("meta").alias("most"))
+
+
+def targets_for(grain: Grain, targets: DataFrame) -> DataFrame:
+    """(fact keys..., meta) from a cleaned target table; null where its rows disagree."""
+    return _keyed_targets(grain, targets).select(*grain.keys, F.when(F.col("least") == F.col("most"), F.col("least")).alias("meta"))
+
+
+def target_conflicts(grain: Grain, targets: DataFrame) -> DataFrame:
+    """(grain, key, least, most): keys whose target rows hold different values for their year."""
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in grain.keys])
+    return _keyed_targets(grain, targets).where("least != most").select(F.lit(grain.name).alias("grain"), key.alias("key"), "least", "most")
 
 
 def attach_targets(facts: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join targets (unique on `keys`, sized when checked) onto aggregated fact rows."""
+    """Left-join targets (unique on `keys`) onto aggregated fact rows."""
     return facts.join(targets, keys, "left")
 
 
@@ -154,8 +163,7 @@ def check_targets(targets: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
     """Check cleaned target tables (by grain name) in one job: unique on (ano, place, ID_Rede).
 
     Two different rows sharing a complete key raise RepeatedKeyError naming the
-    key (exact copies were already merged by cleaning).  Small tables come back
-    marked for broadcast.
+    key (exact copies were already merged by cleaning).
     """
     grains = {g.name: g for g in GRAINS}
     tables = {}
@@ -175,20 +183,21 @@ def build_facts(
     state_targets: DataFrame | None,
     national_targets: DataFrame | None,
 ) -> Facts:
-    """The three facts from municipal counts (with UF) and cleaned target tables."""
+    """The three facts from municipal counts (with UF) and cleaned target tables.
+
+    Each fact reads its own targets only.  Where these disagree its `meta` is
+    null; a build that must not go on then calls check_targets() first.
+    """
     state_counts = rollup(counts, STATE.keys)
     national_counts = rollup(state_counts, NATIONAL.keys)
-    checked = check_targets(
-        {MUNICIPAL.name: municipal_targets, STATE.name: state_targets, NATIONAL.name: national_targets}
-    )
 
-    def keyed(grain: Grain) -> DataFrame | None:
-        return targets_for(grain, checked[grain.name]) if grain.name in checked else None
+    def keyed(grain: Grain, targets: DataFrame | None) -> DataFrame | None:
+        return None if targets is None else targets_for(grain, targets)
 
     return Facts(
-        municipal=fact_table(counts, MUNICIPAL, keyed(MUNICIPAL)),
-        state=fact_table(state_counts, STATE, keyed(STATE)),
-        national=fact_table(national_counts, NATIONAL, keyed(NATIONAL)),
+        municipal=fact_table(counts, MUNICIPAL, keyed(MUNICIPAL, municipal_targets)),
+        state=fact_table(state_counts, STATE, keyed(STATE, state_targets)),
+        national=fact_table(national_counts, NATIONAL, keyed(NATIONAL, national_targets)),
     )
 
 

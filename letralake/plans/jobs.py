@@ -30,8 +30,10 @@ from letralake.operators.literacy import (
     union_batch_stream,
 )
 from letralake.operators.star import (
+    TARGET_TABLE_OF,
     Facts,
     build_facts,
+    check_targets,
     complete_groups,
     dimension_members,
     excluded_rows,
@@ -192,7 +194,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
             municipios=lake.read(BRONZE, "municipios"), check=False,
         )
         assert_unique_keys(places.municipios, ["municipio_id"], "municipios")
-        stacked = union_batch_stream(batch, events_as_students(events, codes.rede, codes.sized))
+        stacked = union_batch_stream(batch, events_as_students(events, codes.rede))
         return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS), ["ano"], stacked
 
     def places(which: int) -> tuple[DataFrame, None, None]:
@@ -203,7 +205,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
     attempt("municipios", lambda: places(2))
     attempt("codigo_uf", lambda: places(1))
     for name in TARGET_TABLES:
-        attempt(name, lambda name=name: (silver_targets(lake.read(BRONZE, name), codes.rede, codes.sized), None, None))
+        attempt(name, lambda name=name: (silver_targets(lake.read(BRONZE, name), codes.rede), None, None))
     students_df = None if "alunos" in failed else read_silver_students(lake)
     return SilverResult(students_df, failed)
 
@@ -228,6 +230,7 @@ def gold_star_schema(lake: Lake, codes: CodeTables, recorder: RunRecorder) -> Fa
     shared_dir(lake.spark)  # checkpoints below need the shared folder
     silver = read_silver_students(lake)
     targets = {name: lake.read(SILVER, name) for name in TARGET_TABLES}
+    check_targets({grain: targets[table] for grain, table in TARGET_TABLE_OF.items()})
     groups = student_groups(silver, codes).checkpoint()
     facts = build_facts(
         complete_groups(groups),
@@ -246,7 +249,7 @@ def gold_star_schema(lake: Lake, codes: CodeTables, recorder: RunRecorder) -> Fa
     }
     for name, frame in tables.items():
         with recorder.stage("gold", name) as rec:
-            written = lake.write(frame.coalesce(1), GOLD_TABLES[name], name)
+            written = lake.write(frame, GOLD_TABLES[name], name)
             rec.output_rows = written.rows
             rec.columns = written.columns
             rec.bytes_before = silver_bytes
@@ -292,6 +295,8 @@ def batch_bronze_to_gold(
     silver = silver_refresh(lake, codes, recorder)
     bronze_failed = recorder.failed("bronze") | recorder.failed("stream")
     gold_blocked = {t for t in GOLD_INPUTS if t in silver.failed or set(SILVER_SOURCES[t]) & bronze_failed}
+    if EVENT_TABLE in bronze_failed:
+        gold_blocked.add("alunos")  # students without their events would be published as complete
     facts = None
     if not gold_blocked:
         try:

@@ -31,7 +31,7 @@ from letralake.operators.literacy import union_batch_stream as stack_batch_strea
 from letralake.functions.numbers import whole_number
 from letralake.operators.lookup import lookup_join as left_lookup
 from letralake.operators.lookup import repeated_keys
-from letralake.operators.star import DIMENSIONS, MUNICIPAL, NATIONAL, STATE, sort_dimension
+from letralake.operators.star import DIMENSIONS, GRAINS, MUNICIPAL, NATIONAL, STATE, TARGET_TABLE_OF, sort_dimension, target_conflicts
 from letralake.plans import jobs
 from letralake.plans.metrics import RunRecorder
 from letralake.plans.metrics import run_summary as summarize_run
@@ -159,13 +159,15 @@ def _publish_fact(spark: SparkSession, folder: str, name: str, table: str) -> Da
     frame = {"fato_alfabetizacao_municipio": m.facts.municipal, "fato_alfabetizacao_uf": m.facts.state,
              "fato_alfabetizacao_brasil": m.facts.national}[table]
     with recorder.stage("gold", table) as rec:
-        written = lake.write(frame.coalesce(1), GOLD_FACTS, table)
+        written = lake.write(frame, GOLD_FACTS, table)
         rec.output_rows = written.rows
         rec.columns = written.columns
         rec.bytes_after = written.bytes
         if table == "fato_alfabetizacao_municipio":
             rec.excluded_rows = m.excluded_rows()
     recorder.append_to(lake)
+    grain = next(g for g in GRAINS if TARGET_TABLE_OF[g.name] == f"meta_{table.removeprefix('fato_')}")
+    lake.write(target_conflicts(grain, m.silver_target(TARGET_TABLE_OF[grain.name])), METRICS, "target_conflicts")
     return lake.read(GOLD_FACTS, table)
 
 
@@ -266,7 +268,18 @@ def orphan_municipality_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_rate_2030(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analysis.project_to_year(m.facts.municipal, m.silver_target("meta_alfabetizacao_municipio"), 2030)
+    return analysis.project_to_year(m.rates.municipal, m.silver_target("meta_alfabetizacao_municipio"), 2030)
+
+
+def literacy_gap_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each state and network gains on its literacy target from one assessed year to the next."""
+    return analysis.gap_trend(_model(spark, folder).facts.state)
+
+
+def school_attendance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools with far lower attendance than their municipality, where absence distorts the literacy rate."""
+    m = _model(spark, folder)
+    return analysis.attendance_outliers(analysis.kept_by_fact_rules(m.silver), m.codes)
 
 
 def reconcile_fact_grains(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,8 +428,16 @@ def _decoded_values(spark: SparkSession, folder: str, column: str, code_table: s
     return left_lookup(values, codes, whole_number(F.col(column)), key, {label: "label"}).select(column, "label", "rows")
 
 
+def _telling_case_apart(spark: SparkSession) -> SparkSession:
+    """A session of the same application in which `rede` and `Rede` are two columns, also when written."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def decode_network(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored network code with the network id and label it decodes to, and its row count."""
+    spark = _telling_case_apart(spark)
     values = read_table(spark, folder, "alunos").groupBy("rede").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     codes = read_table(spark, folder, "codigo_rede")
     decoded = left_lookup(values, codes, whole_number(F.col("rede")), "ID_tipo_rde",
@@ -439,6 +460,7 @@ def decode_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_network(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored target network label with its stripped form and its network code."""
+    spark = _telling_case_apart(spark)
     labels = profile.union_all([read_table(spark, folder, t).select("rede") for t in TARGET_TABLES])
     values = labels.groupBy("rede").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     codes = read_table(spark, folder, "codigo_rede")

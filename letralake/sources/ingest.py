@@ -10,9 +10,9 @@ from letralake.sources.lake import BRONZE, Lake
 
 
 def table_name_of(uri: str) -> str:
-    """The last path element without its extension: '.../meta_x.parquet' gives 'meta_x'."""
+    """The last path element without its last extension: '.../meta.2024.parquet' gives 'meta.2024'."""
     last = posixpath.basename(uri.rstrip("/"))
-    return last.split(".", 1)[0] if "." in last else last
+    return posixpath.splitext(last)[0]
 
 
 def ingest_parquet_uri(spark: SparkSession, uri: str, lake: Lake) -> str:

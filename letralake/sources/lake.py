@@ -76,11 +76,11 @@ class Lake:
         Parquet files, which needs only their footers.
         """
         path = self.path(layer, table)
-        writer = df.write.mode(mode)
+        # Rebalancing keeps each partition to a few files, and splits the large ones.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+        writer = writer.mode(mode)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
         return Written(path, int(rows), len(df.columns), folder_bytes(self.spark, path))

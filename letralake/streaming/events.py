@@ -5,18 +5,20 @@ files are pending with `trigger(availableNow=True)`, lands them in the
 streamed Bronze folder and stops; the checkpoint's source log records which
 files were taken, so a file is landed once however often the drain runs.
 
-Each micro-batch is written to its own folder named by batch id, replacing
-that folder: a batch that is re-run after a failure (Spark replays the same
-files under the same id) overwrites its own partial output instead of adding
-rows, and earlier batches are never touched.
+Each micro-batch is written to its own folder, named by the id that Spark keeps
+in the checkpoint and by batch id, and replaces that folder: a batch that is
+re-run after a failure (Spark replays the same files under the same ids)
+overwrites its own partial output instead of adding rows.  Earlier batches are
+never touched, nor are those of another checkpoint.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import Future
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,9 +95,10 @@ class EventDrain:
         self.archive_dir = archive_dir
         self.on_landed = on_landed
         self.batches: list[int] = []
+        self._query_id: Future[str] = Future()
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.lake.root}/{STREAMED_BRONZE}/batch={batch_id:012d}"
+        return f"{self.lake.root}/{STREAMED_BRONZE}/query={self._query_id.result()}/batch={batch_id:012d}"
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         path = self.batch_path(batch_id)
@@ -106,6 +109,7 @@ class EventDrain:
 
     def run(self) -> list[int]:
         """Process every pending file, then stop.  Returns the batch ids this run landed."""
+        self._query_id = Future()
         parsed = parse_events(
             event_files(self.spark, self.inbox, self.max_files_per_trigger, self.archive_dir)
         )
@@ -115,6 +119,7 @@ class EventDrain:
             .trigger(availableNow=True)
             .start()
         )
+        self._query_id.set_result(str(query.id))  # the first batch waits for it
         query.awaitTermination()
         return list(self.batches)
 
@@ -127,9 +132,10 @@ def touched_years(landed: DataFrame) -> DataFrame:
     return landed.where(~F.col("corrupt")).select("ano").distinct()
 
 
-def _in_years(df: DataFrame, years: DataFrame) -> DataFrame:
-    """Rows of `df` whose `ano` is one of `years` (null matching null), by a semi-join."""
-    return df.join(years.withColumnRenamed("ano", "__ano"), df["ano"].eqNullSafe(F.col("__ano")), "left_semi")
+def _in_years(df: DataFrame, years: list[int | None]) -> DataFrame:
+    """Rows of `df` whose `ano` is one of `years`; the filter reaches the scan."""
+    known = F.col("ano").isin([year for year in years if year is not None])
+    return df.where(known | F.col("ano").isNull() if None in years else known)
 
 
 def merge_into_silver(lake: Lake, codes: CodeTables, landed: DataFrame) -> None:
@@ -138,18 +144,19 @@ def merge_into_silver(lake: Lake, codes: CodeTables, landed: DataFrame) -> None:
     Rows in different years are never equal, so cleaning and de-duplicating one
     year at a time gives exactly the rows a full rebuild would; the result
     replaces only those year partitions (dynamic partition overwrite).  The
-    touched years stay in Spark as a small frame joined to Bronze, and the
-    write is idempotent, so replaying a batch changes nothing.
+    few touched years become a filter on Bronze, and the write is idempotent, so replaying a batch changes nothing.
     """
-    years = touched_years(landed)
+    years = [row["ano"] for row in touched_years(landed).collect()]
+    if not years:
+        return
     batch = _in_years(lake.read(BRONZE, "alunos"), years)
     events = read_streamed_bronze(lake)
     if lake.exists(BRONZE, EVENT_TABLE):
         events = events.unionByName(parse_events(lake.read(BRONZE, EVENT_TABLE)))
-    stacked = union_batch_stream(batch, _in_years(events_as_students(events, codes.rede, codes.sized), years))
+    stacked = union_batch_stream(batch, _in_years(events_as_students(events, codes.rede), years))
     rebuilt = silver_students(stacked, codes).select(*SILVER_STUDENT_COLUMNS)
     (
-        rebuilt.write.mode("overwrite")
+        rebuilt.hint("rebalance", "ano").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ano")
         .parquet(lake.path(SILVER, "alunos"))
@@ -209,6 +216,11 @@ def land_arrivals(events: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _utc_day(timestamp: str) -> Column:
+    """The UTC calendar day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
+
+
 def arrivals_per_day(arrivals: DataFrame) -> DataFrame:
     """Per UTC day of arrival: files, bad files, and events arriving for the first time.
 
@@ -216,15 +228,14 @@ def arrivals_per_day(arrivals: DataFrame) -> DataFrame:
     twelve parsed fields; it is found with one aggregate keyed by the event
     (combined map-side), and then counted on its day.
     """
-    day = F.to_date(F.col("recebido_em"))
-    per_day = arrivals.groupBy(day.alias("day")).agg(
+    per_day = arrivals.groupBy(_utc_day("recebido_em").alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("corrupt")).alias("bad_files")
     )
     firsts = (
         arrivals.where(~F.col("corrupt"))
         .groupBy(*EVENT_FIELDS)
         .agg(F.min("recebido_em").alias("first_arrival"))
-        .groupBy(F.to_date("first_arrival").alias("day"))
+        .groupBy(_utc_day("first_arrival").alias("day"))
         .agg(F.count(F.lit(1)).alias("new_events"))
     )
     out = per_day.join(firsts, "day", "left")

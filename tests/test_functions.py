@@ -34,9 +34,9 @@ def test_strip_removes_unicode_whitespace_only_at_the_ends(spark):
 
 
 def test_whole_number_reads_text_codes(spark):
-    values = ["3", "3.0", " 3", "2\t", "3.5", "x", "", None, "1e3", "NaN", "Infinity", "-0"]
+    values = ["3", "3.0", " 3", "2\t", "3.5", "x", "", None, "1e3", "NaN", "Infinity", "-0", "3d", "3f", "0x1p1", "900719925474099301"]
     got = [r[0] for r in one_column(spark, values, "s string").select(whole_number("s")).collect()]
-    assert got == [3, 3, 3, 2, None, None, None, None, 1000, None, None, 0]
+    assert got == [3, 3, 3, 2, None, None, None, None, 1000, None, None, 0, None, None, None, 900719925474099301]
 
 
 def test_round_half_even_matches_scaled_rint(spark):
@@ -65,6 +65,8 @@ def test_cutoff_is_inclusive_and_null_safe(spark):
         ("", False),
         ("null", False),
         ('{"a": [1, {"b": 2}], "c": "x"}', True),
+        ('{"a": 1}]x', False),
+        ("{'a': 1}", False),
     ],
 )
 def test_single_json_object(spark, text, ok):

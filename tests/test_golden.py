@@ -11,7 +11,7 @@ import pytest
 
 from letralake.operators.literacy import SILVER_STUDENT_COLUMNS, CodeTables, silver_students, silver_targets
 from letralake.operators.lookup import RepeatedKeyError
-from letralake.operators.star import build_facts, dimensions, municipal_counts
+from letralake.operators.star import build_facts, check_targets, dimensions, municipal_counts
 
 STUDENTS = [
     # ano, id_municipio, id_aluno, rede, presenca, preenchimento_caderno, alfabetizado
@@ -132,13 +132,8 @@ def test_repeated_target_key_fails_naming_it(spark, model):
     codes = model["codes"]
     mt, st, nt = model["targets"]
     conflicting = mt.unionByName(spark.createDataFrame([(2024, "3550308", "Municipal", *targets(61))], mt.schema))
-    with pytest.raises(RepeatedKeyError, match="2024|3550308|3"):
-        build_facts(
-            municipal_counts(model["silver"], codes),
-            silver_targets(conflicting, codes.rede),
-            silver_targets(st, codes.rede),
-            silver_targets(nt, codes.rede),
-        )
+    with pytest.raises(RepeatedKeyError, match=r"2024\|3550308\|3"):
+        check_targets({"municipio": silver_targets(conflicting, codes.rede)})
     exact_copy = mt.unionByName(mt)
     facts = build_facts(
         municipal_counts(model["silver"], codes),

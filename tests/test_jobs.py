@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from letralake.operators import profile
+from letralake.operators.analysis import attendance_outliers, gap_trend
 from letralake.operators.lookup import RepeatedKeyError
 from letralake.plans import jobs
 from letralake.plans import queries as q
@@ -16,6 +17,7 @@ from letralake.plans.metrics import RunRecorder
 from letralake.plans.model import LiteracyModel
 from letralake.sources.lake import BRONZE, GOLD_FACTS, SILVER, Lake
 from letralake.sources.tables import SOURCE_TABLES, read_table
+from letralake.streaming.events import EventDrain
 
 
 def fresh_lake(spark) -> Lake:
@@ -78,9 +80,54 @@ def test_batch_rerun_leaves_layers_unchanged(spark, small):
     assert jobs.read_silver_students(lake).count() == silver_first
 
 
-def test_odd_targets_with_conflicting_key_fail_naming_it(spark, odd):
+def test_conflicting_targets_stop_gold_but_not_single_facts(spark, odd):
     with pytest.raises(RepeatedKeyError, match=r"meta_alfabetizacao_municipio.*2024\|1132249\|3"):
-        q.fact_municipal(spark, odd)
+        q.gold_star_schema(spark, odd)
+    key = "ano = 2024 and id_municipio = '1132249' and ID_Rede = 3"
+    assert [row["meta"] for row in q.fact_municipal(spark, odd).where(key).collect()] in ([], [None])
+
+
+def test_two_drains_with_own_checkpoints_keep_every_event(spark, tmp_path):
+    inbox, lake = tmp_path / "inbox", fresh_lake(spark)
+    inbox.mkdir()
+    for n in range(2):
+        # An invented event.
+        (inbox / f"aluno_{n}.json").write_text('{"ano": 2024, "id_aluno": "a%d"}' % n)
+        EventDrain(spark, str(inbox), lake, checkpoint=str(tmp_path / f"checkpoint{n}")).run()
+    landed = jobs.read_streamed_bronze(lake)
+    assert sorted(row["id_aluno"] for row in landed.select("id_aluno").collect()) == ["a0", "a0", "a1"]
+
+
+def test_gold_is_not_written_when_events_fail_to_land(spark, small):
+    lake = fresh_lake(spark)
+    events = spark.range(1).select(F.raise_error(F.lit("unreadable")).cast("string").alias("conteudo"))
+    with pytest.raises(jobs.StageFailed, match="Gold was not written"):
+        jobs.batch_bronze_to_gold(spark, reader_of(spark, small), lake, LiteracyModel(spark, small).codes, events=events)
+    assert not lake.exists(GOLD_FACTS, "fato_alfabetizacao_municipio")
+
+
+def test_network_labels_can_be_written(spark, small, tmp_path):
+    for name in ("decode_network", "encode_network"):
+        frame = getattr(q, name)(spark, small)
+        frame.write.parquet(str(tmp_path / name))
+        assert {"rede", "Rede"} <= set(frame.columns)
+
+
+def test_gap_trend_skips_years_without_rows(spark):
+    rows = [(2021, "SP", 3, 50.0, None), (2023, "SP", 3, 55.0, 60.0), (2025, "SP", 3, 64.5, 66.0), (2025, "RJ", 3, 10.0, 20.0)]
+    found = gap_trend(spark.createDataFrame(rows, "ano long, UF string, ID_Rede long, taxa_alfabetizacao double, meta double"))
+    assert {(r.UF, r.ano): (r.gap, r.previous_ano, r.gap_change) for r in found.collect()} == {
+        ("SP", 2021): (None, None, None), ("SP", 2023): (-5.0, 2021, None), ("SP", 2025): (-1.5, 2023, 3.5), ("RJ", 2025): (-10.0, None, None)
+    }
+
+
+def test_attendance_outliers_compare_with_the_whole_municipality(spark, small):
+    m = LiteracyModel(spark, small)
+    yes, no = (m.codes.presenca.table.where(f"ID_presenca = {n}").first()["Descricao"] for n in (1, 0))
+    rows = [(2024, "1", "A", f"a{n}", yes, "x") for n in range(8)] + [(2024, "1", "B", f"b{n}", no if n else yes, "x") for n in range(4)]
+    kept = spark.createDataFrame([*rows, (2024, "1", None, "c", yes, "x")], "ano long, id_municipio string, id_escola string, id_aluno string, presenca string, alfabetizado string")
+    (found,) = attendance_outliers(kept, m.codes).collect()
+    assert (found.id_escola, found.taxa_presenca, found.taxa_presenca_municipio, found.gap) == ("B", 25.0, 76.92, -51.92)
 
 
 def test_profile_of_a_small_column(spark):
