@@ -62,7 +62,7 @@ def text_statistics(text: bytes) -> list[float]:
     return [
         float(np.log1p(words)), float((ends - starts).mean()), len(repeats) / words, float(repeats.max()) / words,
         number[1] / len(data), number[2] / len(data), number[3] / len(data), words / len(lines), len(np.unique(lines)) / len(lines), float(bare) / words,
-    ]
+    ]
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
