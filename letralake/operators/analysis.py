@@ -197,6 +197,52 @@ def attendance_outliers(kept: DataFrame, codes: CodeTables, least_gap: float = 1
     )
 
 
+def score_inequality(kept: DataFrame) -> DataFrame:
+    """Per year and state: score variance between municipalities, between their schools, and inside schools.
+
+    Each level is a small aggregate of the one below, so students are read once.
+    """
+    scored = kept.where(F.abs("proficiencia") < float("inf"))  # neither null, NaN nor infinite
+    schools = scored.groupBy("ano", "UF", "id_municipio", "id_escola").agg(
+        F.count("*").alias("n"), F.avg("proficiencia").alias("mean"), F.var_pop("proficiencia").alias("within")
+    )
+
+    def level(rows: DataFrame, keys: list[str], name: str, *below: str) -> DataFrame:
+        """Combine rows of n and mean by key; `name` is how far their means lie apart."""
+        whole = Window.partitionBy(*keys)
+        centred = rows.withColumn("centre", F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole))
+        apart = F.sum(F.col("n") * F.pow(F.col("mean") - F.col("centre"), 2)) / F.sum("n")
+        carried = [(F.sum(F.col("n") * F.col(b)) / F.sum("n")).alias(b) for b in below]
+        return centred.groupBy(*keys).agg(apart.alias(name), *carried, F.first("centre").alias("mean"), F.sum("n").alias("n"))
+
+    places = level(schools, ["ano", "UF", "id_municipio"], "schools", "within")
+    states = level(places, ["ano", "UF"], "municipalities", "schools", "within")
+    parts = {
+        "mean_score": F.col("mean"), "total_variance": F.col("municipalities") + F.col("schools") + F.col("within"),
+        "between_municipalities": F.col("municipalities"), "between_schools": F.col("schools"), "within_schools": F.col("within"),
+    }
+    return states.select("ano", "UF", F.col("n").alias("students"), *[round_half_even(value, 4).alias(name) for name, value in parts.items()])
+
+
+def rate_revisions(arrived: DataFrame, codes: CodeTables) -> DataFrame:
+    """Per month, year, state and network: how newly arrived results changed the literacy rate.
+
+    `arrived` holds distinct decoded students with `month`, the first day of the
+    month that each came in; null for those that were there from the start.
+    """
+    keys = ["ano", "UF", "ID_Rede"]
+    added = kept_by_fact_rules(arrived).groupBy("month", *keys).agg(
+        F.count("id_aluno").alias("assessed"), F.count_if(F.col("alfabetizado") == codes.alfabetizado.label_of(1)).alias("literate")
+    )
+    so_far = Window.partitionBy(*keys).orderBy(F.col("month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = added.withColumns({"alunos_avaliados": F.sum("assessed").over(so_far), "alunos_alfabetizados": F.sum("literate").over(so_far)})
+    rows = rows.withColumn("taxa_alfabetizacao", percentage("alunos_alfabetizados", "alunos_avaliados"))
+    before = percentage(F.col("alunos_alfabetizados") - F.col("literate"), F.col("alunos_avaliados") - F.col("assessed"))
+    rows = rows.where("month is not null and (assessed > 0 or literate > 0)").withColumn("previous_taxa", before)
+    change = round_half_even(F.col("taxa_alfabetizacao") - F.col("previous_taxa")).alias("change_pp")
+    return rows.select("month", *keys, "alunos_avaliados", "alunos_alfabetizados", "taxa_alfabetizacao", "previous_taxa", change)
+
+
 def weighted_literacy(kept: DataFrame, literate_label: Column) -> DataFrame:
     """Per (ano, id_municipio, ID_Rede): sampling-weight sums and the weighted literacy rate."""
     weighted = F.col("alfabetizado").isNotNull() & F.col("peso_aluno").isNotNull()
@@ -342,7 +388,3 @@ def unpivot_targets(stacked_targets: DataFrame) -> DataFrame:
     return exploded.select(
         "grain", "ano", "place", "Rede", "ID_Rede", F.col("t.target_year").alias("target_year"), F.col("t.meta").alias("meta")
     ).where(F.col("meta").isNotNull())
-
-
-def round2(col: Column) -> Column:
-    return round_half_even(col, 2)

@@ -196,7 +196,11 @@ def silver_students(df: DataFrame, codes: CodeTables) -> DataFrame:
     Rows are never dropped by decoding: a miss gives nulls.  Rows that become
     equal only after decoding stay separate.
     """
-    df = clean_rows(df)
+    return decode_students(clean_rows(df), codes)
+
+
+def decode_students(df: DataFrame, codes: CodeTables) -> DataFrame:
+    """Decode cleaned student rows; columns without a code table pass through."""
     if "rede" in df.columns:
         df = decode_network(df, codes.rede)
     if "presenca" in df.columns:
@@ -265,13 +269,14 @@ def parse_events(events: DataFrame, text: str = "conteudo", keep: tuple[str, ...
     )
 
 
-def events_as_students(parsed: DataFrame, rede: DataFrame) -> DataFrame:
+def events_as_students(parsed: DataFrame, rede: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsable events in the batch student layout, network labels turned into codes.
 
     A label that equals a network label exactly after stripping becomes that
     code's digits; any other value is kept as parsed.  Corrupt events are left out.
+    The columns in `keep` follow the student's.
     """
-    good = parsed.where(~F.col("corrupt")).select(*EVENT_FIELDS)
+    good = parsed.where(~F.col("corrupt")).select(*EVENT_FIELDS, *keep)
     return lookup_join(
         good,
         rede.select(F.col("Rede"), F.col("ID_tipo_rde").cast("string").alias("code_text")),
@@ -279,10 +284,27 @@ def events_as_students(parsed: DataFrame, rede: DataFrame) -> DataFrame:
         "Rede",
         {"code_text": "__code_text"},
     ).select(
-        *[F.coalesce(F.col("__code_text"), F.col("rede")).alias("rede") if c == "rede" else F.col(c) for c in EVENT_FIELDS]
+        *[F.coalesce(F.col("__code_text"), F.col("rede")).alias("rede") if c == "rede" else F.col(c) for c in [*EVENT_FIELDS, *keep]]
     )
 
 
+def latest_results(batch: DataFrame, events: DataFrame, rede: DataFrame) -> DataFrame:
+    """Batch students and events, with only the last event where a student has any in a year.
+
+    `events` are parsed, with `arquivo` and `recebido_em`.  A student is known by
+    `ano` and the stripped `id_aluno`; rows without them replace nothing and stay.
+    """
+    student = F.nullif(strip(F.col("id_aluno")), F.lit(""))
+    good = events.where(~F.col("corrupt")).withColumn("student", student)
+    known = F.col("ano").isNotNull() & F.col("student").isNotNull()
+    newest = F.max_by(F.struct(*EVENT_FIELDS), F.struct("recebido_em", "arquivo"))
+    last = good.where(known).groupBy("ano", "student").agg(newest.alias("last"))
+    stay = last.select("last.*").unionByName(good.where(~known).select(*EVENT_FIELDS))
+    replaced = last.select(F.col("ano").alias("event_ano"), "student")
+    kept = batch.join(replaced, (F.col("ano") == F.col("event_ano")) & (student == F.col("student")), "left_anti")
+    return union_batch_stream(kept, events_as_students(stay.withColumn("corrupt", F.lit(False)), rede))
+
+
 def union_batch_stream(batch: DataFrame, events: DataFrame, tag: str | None = None) -> DataFrame:
     """Stack batch rows and event rows by column name; a column one side lacks is null.
 

@@ -45,9 +45,9 @@ GRAINS = (MUNICIPAL, STATE, NATIONAL)
 
 
 def student_groups(silver: DataFrame, codes: CodeTables) -> DataFrame:
-    """Student counts per (ano, id_municipio, UF, ID_Rede, Rede), null keys included.
+    """Student counts per (ano, id_municipio, Municipio, UF, ID_Rede, Rede), null keys included.
 
-    `rows` counts every row of a group.  alunos_avaliados counts non-null
+    A municipality's code decides its name.  `rows` counts every row of a group.  alunos_avaliados counts non-null
     student ids (absentees included, without distinct); the other counts take
     rows whose label equals the label of code 1, whatever the id.  The
     aggregate is algebraic, so a municipality holding a large share of all rows
@@ -58,7 +58,7 @@ def student_groups(silver: DataFrame, codes: CodeTables) -> DataFrame:
     def labelled(column: str, label: Column) -> Column:
         return F.count_if(F.col(column) == label)
 
-    return silver.groupBy(*FACT_KEYS).agg(
+    return silver.groupBy(*FACT_KEYS, "Municipio").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("id_aluno").alias("alunos_avaliados"),
         labelled("alfabetizado", codes.alfabetizado.label_of(1)).alias("alunos_alfabetizados"),
@@ -69,7 +69,7 @@ def student_groups(silver: DataFrame, codes: CodeTables) -> DataFrame:
 
 def complete_groups(groups: DataFrame) -> DataFrame:
     """Groups whose five keys are all present: the municipal counts of the facts."""
-    return filter_complete_keys(groups, FACT_KEYS).drop("rows")
+    return filter_complete_keys(groups, FACT_KEYS).drop("rows", "Municipio")
 
 
 def excluded_rows(groups: DataFrame) -> DataFrame:
@@ -211,41 +211,27 @@ DIMENSIONS = {
 }
 
 
-def dimension(silver: DataFrame, name: str) -> DataFrame:
-    """Distinct members seen among all Silver students (nulls are members too),
-    ordered by the dimension's sort column with nulls last."""
-    columns, order = DIMENSIONS[name]
-    return sort_dimension(silver.select(*columns).distinct(), name)
-
-
 def sort_dimension(members: DataFrame, name: str) -> DataFrame:
     columns, order = DIMENSIONS[name]
     return members.orderBy(F.asc_nulls_last(order), *[F.asc_nulls_last(c) for c in columns])
 
 
-def dimension_members(silver: DataFrame) -> DataFrame:
-    """Members of all four dimensions from one pass over Silver.
-
-    One grouping-sets aggregate replaces four distinct scans; `gid` (Spark's
-    grouping id) tells the dimensions apart, and real nulls stay members.
-    """
-    columns = list(dict.fromkeys(c for cols, _ in DIMENSIONS.values() for c in cols))
-    sets = [cols for cols, _ in DIMENSIONS.values()]
-    return silver.groupingSets(sets, *columns).agg(F.grouping_id().alias("gid"))
+def dimensions(groups: DataFrame) -> dict[str, DataFrame]:
+    """The four sorted dimensions from student_groups(), nulls being members too."""
+    return {name: sort_dimension(groups.select(*columns).distinct(), name) for name, (columns, _) in DIMENSIONS.items()}
 
 
-def split_dimensions(members: DataFrame) -> dict[str, DataFrame]:
-    """The four sorted dimensions from dimension_members() output."""
-    columns = [c for c in members.columns if c != "gid"]
-    out = {}
-    for name, (cols, _) in DIMENSIONS.items():
-        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
-        out[name] = sort_dimension(members.where(F.col("gid") == gid).select(*cols), name)
-    return out
+# Networks that stand for several others, with the codes that each covers.
+NETWORK_TOTALS = {5: (2, 3, 5), 6: (1, 2, 3, 5, 6), 0: (0, 1, 2, 3, 4, 5, 6)}
 
 
-def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    return split_dimensions(dimension_members(silver))
+def network_totals(facts: DataFrame, grain: Grain, targets: DataFrame) -> DataFrame:
+    """Facts of one grain summed over the networks of each total, beside the targets set for that total."""
+    totals = F.array(*[F.when(F.col("ID_Rede").isin(*covered), F.lit(total).cast("bigint")) for total, covered in NETWORK_TOTALS.items()])
+    covered = facts.withColumn("ID_Rede", F.explode(F.array_compact(totals)))
+    summed = fact_table(rollup(covered, grain.keys), grain, targets_for(grain, targets))
+    place = F.col(grain.place) if grain.place else F.lit(None).cast("string")
+    return summed.select(F.lit(grain.name).alias("grain"), "ano", place.alias("place"), "ID_Rede", *MEASURES)
 
 
 def regional_rollup(counts: DataFrame, states: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from letralake.functions.events import EVENT_SCHEMA
+from letralake.operators.clean import limit_rows
 from letralake.operators.lookup import assert_unique_keys
 from letralake.operators.literacy import (
     SILVER_STUDENT_COLUMNS,
@@ -35,15 +36,14 @@ from letralake.operators.star import (
     build_facts,
     check_targets,
     complete_groups,
-    dimension_members,
+    dimensions,
     excluded_rows,
-    split_dimensions,
     student_groups,
 )
 from letralake.plans.metrics import RunRecorder
 from letralake.session import shared_dir
 from letralake.sources.paths import has_table
-from letralake.sources.lake import BRONZE, GOLD_DIMENSIONS, GOLD_FACTS, SILVER, STREAMED_BRONZE, Lake
+from letralake.sources.lake import BRONZE, GOLD_DIMENSIONS, GOLD_FACTS, SILVER, STREAMED_BRONZE, Lake, folder_bytes
 from letralake.sources.tables import SOURCE_TABLES, TARGET_TABLES
 
 EVENT_TABLE = "eventos_alunos"
@@ -78,6 +78,8 @@ SILVER_STUDENT_SCHEMA = T.StructType(
 STREAMED_EVENT_SCHEMA = T.StructType(
     [T.StructField("arquivo", T.StringType()), *EVENT_SCHEMA.fields, T.StructField("corrupt", T.BooleanType())]
 )
+# Streamed Bronze keeps the text of corrupt events too, and of no others.
+QUARANTINE_SCHEMA = T.StructType([*STREAMED_EVENT_SCHEMA.fields, T.StructField("conteudo", T.StringType())])
 
 GOLD_TABLES = {
     "dim_municipio": GOLD_DIMENSIONS,
@@ -102,17 +104,21 @@ def bronze_ingest(
     lake: Lake,
     recorder: RunRecorder,
     tables: list[str] = SOURCE_TABLES,
+    limit: int | None = None,
 ) -> DataFrame:
     """Land each source table unchanged in Bronze, replacing the previous copy.
 
+    `limit` lands that many rows of each table at most, for a trial run.
     A failure (reading or writing) is recorded and the next table still lands.
     Returns one row per table: table_name, input_rows, output_rows, columns, succeeded.
     """
     for name in tables:
         try:
             with recorder.stage("bronze", name) as rec:
-                written = lake.write(read_source(name), BRONZE, name)
-                rec.input_rows = rec.output_rows = written.rows
+                source = limit_rows(read_source(name), limit)
+                rec.input_rows = source.count()
+                written = lake.write(source, BRONZE, name)
+                rec.output_rows = written.rows
                 rec.columns = written.columns
                 rec.bytes_before = rec.bytes_after = written.bytes
         except Exception:
@@ -122,22 +128,20 @@ def bronze_ingest(
     )
 
 
-def read_landed_events(lake: Lake, include_streamed: bool = True) -> DataFrame:
-    """All landed events, parsed: the Bronze event table plus streamed Bronze files."""
-    frames = []
+def read_landed_events(lake: Lake) -> DataFrame:
+    """All landed events, parsed: the Bronze event table, if there is one, plus streamed Bronze files."""
+    streamed = read_streamed_bronze(lake)
     if lake.exists(BRONZE, EVENT_TABLE):
-        frames.append(parse_events(lake.read(BRONZE, EVENT_TABLE)))
-    if include_streamed:
-        frames.append(read_streamed_bronze(lake))
-    if not frames:
-        return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def read_streamed_bronze(lake: Lake) -> DataFrame:
+        return parse_events(lake.read(BRONZE, EVENT_TABLE)).unionByName(streamed)
+    return streamed
+
+
+def quarantined_events(lake: Lake) -> DataFrame:
+    """Streamed files that are not one JSON object: arquivo and conteudo, their text as it arrived."""
+    return read_streamed_bronze(lake, QUARANTINE_SCHEMA).where("corrupt").select("arquivo", "conteudo")
+
+
+def read_streamed_bronze(lake: Lake, schema: T.StructType = STREAMED_EVENT_SCHEMA) -> DataFrame:
     """Every event file landed by the stream: arquivo, the twelve parsed fields, corrupt.
 
     Batches live in folders named by batch id; the listing is recursive so those
@@ -145,13 +149,13 @@ def read_streamed_bronze(lake: Lake) -> DataFrame:
     """
     path = f"{lake.root}/{STREAMED_BRONZE}"
     if not has_table(lake.spark, path):
-        return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
+        return lake.spark.createDataFrame([], schema)
     try:
-        return lake.spark.read.schema(STREAMED_EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        return lake.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return lake.spark.createDataFrame([], STREAMED_EVENT_SCHEMA)
+        return lake.spark.createDataFrame([], schema)
 
 
 # --------------------------------------------------------------------------- Silver
@@ -174,20 +178,22 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
     failed: set[str] = set()
     events = read_landed_events(lake) if events is None else events
 
-    def attempt(table: str, build: Callable[[], tuple[DataFrame, list[str] | None, DataFrame | None]]) -> None:
+    def attempt(table: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> None:
         try:
             with recorder.stage("silver", table) as rec:
-                frame, partition_by, input_frame = build()
-                rec.bytes_before = sum(lake.size(BRONZE, t) for t in SILVER_SOURCES[table])
-                written = lake.write(frame, SILVER, table, partition_by=partition_by)
+                rec.input_rows = lake.read(BRONZE, table).count()
+                rec.bytes_before = lake.size(BRONZE, table)
+                if table == "alunos":
+                    rec.input_rows += events.where(~F.col("corrupt")).count()
+                    rec.bytes_before += lake.size(BRONZE, EVENT_TABLE) + folder_bytes(lake.spark, f"{lake.root}/{STREAMED_BRONZE}")
+                written = lake.write(build(), SILVER, table, partition_by=partition_by)
                 rec.output_rows = written.rows
-                rec.input_rows = written.rows if input_frame is None else input_frame.count()
                 rec.columns = written.columns
                 rec.bytes_after = written.bytes
         except Exception:
             failed.add(table)
 
-    def students() -> tuple[DataFrame, list[str], DataFrame]:
+    def students() -> DataFrame:
         batch = lake.read(BRONZE, "alunos")
         places = CodeTables.build(
             codes.rede, codes.presenca.table, codes.alfabetizado.table, codes.preenchimento.table,
@@ -195,17 +201,16 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
         )
         assert_unique_keys(places.municipios, ["municipio_id"], "municipios")
         stacked = union_batch_stream(batch, events_as_students(events, codes.rede))
-        return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS), ["ano"], stacked
+        return silver_students(stacked, places).select(*SILVER_STUDENT_COLUMNS)
 
-    def places(which: int) -> tuple[DataFrame, None, None]:
-        built = silver_municipalities(lake.read(BRONZE, "municipios"), lake.read(BRONZE, "codigo_uf"))
-        return built[which], None, None
+    def places(which: int) -> DataFrame:
+        return silver_municipalities(lake.read(BRONZE, "municipios"), lake.read(BRONZE, "codigo_uf"))[which]
 
-    attempt("alunos", students)
+    attempt("alunos", students, ["ano"])
     attempt("municipios", lambda: places(2))
     attempt("codigo_uf", lambda: places(1))
     for name in TARGET_TABLES:
-        attempt(name, lambda name=name: (silver_targets(lake.read(BRONZE, name), codes.rede), None, None))
+        attempt(name, lambda name=name: silver_targets(lake.read(BRONZE, name), codes.rede))
     students_df = None if "alunos" in failed else read_silver_students(lake)
     return SilverResult(students_df, failed)
 
@@ -221,10 +226,9 @@ def read_silver_students(lake: Lake) -> DataFrame:
 def gold_star_schema(lake: Lake, codes: CodeTables, recorder: RunRecorder) -> Facts:
     """Build and publish the four dimensions and three facts from Silver.
 
-    Silver students are scanned twice: once for the dimensions (one
-    grouping-sets aggregate) and once for the municipal counts, which also
-    yield the rows excluded for a missing key.  Both results are small and are
-    checkpointed, so the seven writes never go back to Silver.  Repeated target
+    Silver students are scanned once, for their counts per municipality and
+    network.  That result is small and is checkpointed; the dimensions, the facts
+    and the rows excluded for a missing key all come from it.  Repeated target
     keys fail the job before any Gold table is written.
     """
     shared_dir(lake.spark)  # checkpoints below need the shared folder
@@ -239,7 +243,7 @@ def gold_star_schema(lake: Lake, codes: CodeTables, recorder: RunRecorder) -> Fa
         targets["meta_alfabetizacao_brasil"],
     )
     excluded = int(excluded_rows(groups).first()[0])
-    dims = split_dimensions(dimension_members(silver).checkpoint())
+    dims = dimensions(groups)
     silver_bytes = lake.size(SILVER, "alunos")
     tables = {
         **dims,
@@ -272,24 +276,25 @@ def batch_bronze_to_gold(
     lake: Lake,
     codes: CodeTables,
     recorder: RunRecorder | None = None,
-    events: DataFrame | None = None,
+    land_events: Callable[[], object] | None = None,
 ) -> Facts:
     """Bronze, then Silver, then Gold, in order; metrics are appended to the lake.
 
-    `events` (arquivo, recebido_em, conteudo) are landed event files to include;
-    they are landed in Bronze like the source tables.  If a table Gold needs
+    `land_events` drains pending events into the lake's streamed Bronze, as an
+    EventDrain's run() does; a repeated run finds none left.  If a table Gold needs
     failed in Bronze or Silver, the other tables still land, Gold is skipped and
     StageFailed is raised at the end.
     """
     recorder = recorder or RunRecorder()
     bronze_ingest(read_source, lake, recorder)
-    if events is not None:
+    if land_events is not None:
         try:
             with recorder.stage("stream", EVENT_TABLE) as rec:
-                written = lake.write(events, BRONZE, EVENT_TABLE)
-                rec.input_rows = rec.output_rows = written.rows
-                rec.columns = written.columns
-                rec.bytes_before = rec.bytes_after = written.bytes
+                before = read_streamed_bronze(lake).count()
+                land_events()
+                landed = read_streamed_bronze(lake)
+                rec.input_rows = rec.output_rows = landed.count() - before
+                rec.columns = len(landed.columns)
         except Exception:
             pass
     silver = silver_refresh(lake, codes, recorder)

@@ -30,10 +30,9 @@ from letralake.sources.tables import load_code_tables, read_table
 class LiteracyModel:
     """Source tables of `folder` and the Silver and Gold frames derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, include_events: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.include_events = include_events
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -54,11 +53,8 @@ class LiteracyModel:
 
     @cached_property
     def student_input(self) -> DataFrame:
-        """Batch students plus, unless disabled, every parsable event."""
-        batch = self.table("alunos")
-        if not self.include_events:
-            return batch
-        return union_batch_stream(batch, self.event_students)
+        """Batch students plus every parsable event."""
+        return union_batch_stream(self.table("alunos"), self.event_students)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -112,6 +108,6 @@ class LiteracyModel:
 
     @cached_property
     def dimensions(self) -> dict[str, DataFrame]:
-        return dimensions(self.silver)
+        return dimensions(self.groups)
 
 

@@ -12,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from letralake.functions.events import EVENT_FIELDS
 from letralake.functions.text import strip
 from letralake.operators import analysis, profile
 from letralake.operators.clean import classify_by_cutoff as add_cutoff_flag
 from letralake.operators.clean import drop_duplicate_rows as dedupe
 from letralake.operators.clean import filter_complete_keys as keep_complete
 from letralake.operators.clean import limit_rows as cap_rows
-from letralake.operators.clean import standard_names
+from letralake.operators.clean import nan_to_null, standard_names
 from letralake.operators.clean import strip_strings as strip_all
 from letralake.operators.literacy import (
     FACT_KEYS,
     SILVER_STUDENT_COLUMNS,
     clean_rows,
+    decode_students,
+    events_as_students,
+    latest_results,
+    parse_events,
     silver_municipalities,
     silver_students,
 )
@@ -31,7 +36,7 @@ from letralake.operators.literacy import union_batch_stream as stack_batch_strea
 from letralake.functions.numbers import whole_number
 from letralake.operators.lookup import lookup_join as left_lookup
 from letralake.operators.lookup import repeated_keys
-from letralake.operators.star import DIMENSIONS, GRAINS, MUNICIPAL, NATIONAL, STATE, TARGET_TABLE_OF, sort_dimension, target_conflicts
+from letralake.operators.star import DIMENSIONS, GRAINS, MUNICIPAL, NATIONAL, STATE, TARGET_TABLE_OF, Facts, network_totals, sort_dimension, target_conflicts
 from letralake.plans import jobs
 from letralake.plans.metrics import RunRecorder
 from letralake.plans.metrics import run_summary as summarize_run
@@ -144,12 +149,18 @@ def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return facts.municipal
 
 
+def _run_batch(spark: SparkSession, folder: str, m: LiteracyModel, lake: Lake, recorder: RunRecorder) -> Facts:
+    from letralake.streaming.events import EventDrain, event_table_stream
+
+    drain = EventDrain(spark, event_table_stream(spark, table_path(folder, "eventos_alunos")), lake)
+    return jobs.batch_bronze_to_gold(spark, _reader(spark, folder), lake, m.codes, recorder, land_events=drain.run)
+
+
 def batch_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch path, Bronze to Gold; returns the national fact."""
     m = _model(spark, folder)
     lake = _lake(spark, "batch_bronze_to_gold")
-    facts = jobs.batch_bronze_to_gold(spark, _reader(spark, folder), lake, m.codes, events=m.table("eventos_alunos"))
-    return facts.national
+    return _run_batch(spark, folder, m, lake, RunRecorder()).national
 
 
 def _publish_fact(spark: SparkSession, folder: str, name: str, table: str) -> DataFrame:
@@ -190,7 +201,7 @@ def _publish_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame
     m = _model(spark, folder)
     lake = _lake(spark, name)
     columns, _ = DIMENSIONS[name]
-    lake.write(sort_dimension(m.silver.select(*columns).distinct(), name).coalesce(1), GOLD_DIMENSIONS, name)
+    lake.write(m.groups.select(*columns).distinct(), GOLD_DIMENSIONS, name)
     return sort_dimension(lake.read(GOLD_DIMENSIONS, name), name)
 
 
@@ -282,6 +293,48 @@ def school_attendance_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.attendance_outliers(analysis.kept_by_fact_rules(m.silver), m.codes)
 
 
+def score_inequality_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a state's unequal scores arise between municipalities, between their schools, or inside schools."""
+    return analysis.score_inequality(analysis.kept_by_fact_rules(_model(spark, folder).silver))
+
+
+def network_total_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Results for the totals over several networks that targets are set for, at all three grains."""
+    m = _model(spark, folder)
+    lake = _lake(spark, "network_total_facts")
+    facts = [(MUNICIPAL, m.rates.municipal), (STATE, m.rates.state), (NATIONAL, m.rates.national)]
+    totals = [network_totals(fact, grain, m.silver_target(TARGET_TABLE_OF[grain.name])) for grain, fact in facts]
+    lake.write(profile.union_all(totals), GOLD_FACTS, "fato_totais_rede")
+    return lake.read(GOLD_FACTS, "fato_totais_rede")
+
+
+def state_rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each state's literacy rate was revised, month by month, as late results arrived."""
+    from letralake.streaming.events import utc_day
+
+    m = _model(spark, folder)
+    events = parse_events(m.table("eventos_alunos"), keep=("recebido_em",))
+    events = events.withColumn("month", F.trunc(utc_day("recebido_em"), "month"))
+    batch = m.table("alunos").withColumn("month", F.lit(None).cast("date"))
+    stacked = nan_to_null(strip_all(stack_batch_stream(batch, events_as_students(events, m.codes.rede, keep=("month",)))))
+    # A student row counts from its first arrival; rows of the batch were there from the start.
+    first = F.when(F.count("month") == F.count("*"), F.min("month")).alias("month")
+    return analysis.rate_revisions(decode_students(stacked.groupBy(*EVENT_FIELDS).agg(first), m.codes), m.codes)
+
+
+def apply_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver students in which a newly arrived result replaces the student's earlier ones of that year."""
+    from letralake.streaming.events import event_table_stream, land_arrivals
+
+    m = _model(spark, folder)
+    lake = _lake(spark, "apply_result_corrections")
+    path = f"{lake.root}/bronze/chegadas"
+    land_arrivals(event_table_stream(spark, table_path(folder, "eventos_alunos")), path, f"{lake.root}/_checkpoints/chegadas")
+    latest = latest_results(m.table("alunos"), spark.read.parquet(path), m.codes.rede)
+    lake.write(silver_students(latest, m.codes).select(*SILVER_STUDENT_COLUMNS), SILVER, "alunos_corrigidos", ["ano"])
+    return lake.read(SILVER, "alunos_corrigidos", jobs.SILVER_STUDENT_SCHEMA)
+
+
 def reconcile_fact_grains(spark: SparkSession, folder: str) -> DataFrame:
     f = _model(spark, folder).rates
     return analysis.reconcile_grains(f.municipal, f.state, f.national)
@@ -577,7 +630,11 @@ def publish_partitioned_silver(spark: SparkSession, folder: str) -> DataFrame:
 def sink_layer_table(spark: SparkSession, folder: str) -> DataFrame:
     """alunos written as Bronze table 'alunos', replacing any previous content, read back."""
     lake = _lake(spark, "sink_layer_table")
-    lake.write(read_table(spark, folder, "alunos"), BRONZE, "alunos")
+    recorder = RunRecorder()
+    with recorder.stage("bronze", "alunos") as rec:
+        written = lake.write(read_table(spark, folder, "alunos"), BRONZE, "alunos")
+        rec.output_rows, rec.columns, rec.bytes_after = written.rows, written.columns, written.bytes
+    recorder.append_to(lake)
     return lake.read(BRONZE, "alunos")
 
 
@@ -585,7 +642,7 @@ def _batch_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     lake = _lake(spark, "batch_run")
     recorder = RunRecorder()
-    jobs.batch_bronze_to_gold(spark, _reader(spark, folder), lake, m.codes, recorder, events=m.table("eventos_alunos"))
+    _run_batch(spark, folder, m, lake, recorder)
     return lake.read(METRICS, "stage_metrics").where(F.col("run_id") == recorder.run_id)
 
 
@@ -610,6 +667,9 @@ def stream_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     from letralake.streaming.events import event_table_stream, run_to_table, running_counts
 
     lake = _lake(spark, "stream_running_counts")
+    # Every event seen stays in the state, so it is kept on disk; the caller's session stays as it is.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     path = f"{lake.root}/gold/live/contagem_eventos"
     run_to_table(running_counts(event_table_stream(spark, table_path(folder, "eventos_alunos"))), path,
                  f"{lake.root}/_checkpoints/contagem_eventos")

@@ -1,7 +1,14 @@
-"""Layered lakehouse storage: one Parquet folder per table under `{root}/{layer}/`."""
+"""Layered lakehouse storage: one folder per table under `{root}/{layer}/`.
+
+Every replacement of a table is a new folder of Parquet files beside the earlier
+ones, and readers take the newest one that is complete.  So a table is replaced
+at once, readers never meet a half-written one, and a failed write changes
+nothing.  Earlier copies stay until the lake's owner deletes them.
+"""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -9,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from letralake.sources.paths import has_table, local_data_bytes
+from letralake.sources.paths import complete_folders, local_data_bytes
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -50,14 +57,23 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 class Lake:
-    """Tables of a lakehouse rooted at `root`: `{root}/{layer}/{table}/` in Parquet."""
+    """Tables of a lakehouse rooted at `root`: `{root}/{layer}/{table}/{copy}/` in Parquet."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def copies(self, layer: str, table: str) -> list[str]:
+        """The complete copies of a table, oldest first."""
+        folder = f"{self.root}/{layer}/{table}"
+        return [f"{folder}/{name}" for name in complete_folders(self.spark, folder)]
+
+    def _copy(self, layer: str, table: str, number: int) -> str:
+        return f"{self.root}/{layer}/{table}/copy-{number:06d}"
+
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """The folder of the newest copy, or of the first one if there is none yet."""
+        return (self.copies(layer, table) or [self._copy(layer, table, 1)])[-1]
 
     def write(
         self,
@@ -70,19 +86,22 @@ class Lake:
     ) -> Written:
         """Replace (or append to) a table, creating folders as needed.
 
-        An overwrite replaces the whole table unless `replace_partitions_only`,
-        in which case only the partitions present in `df` are replaced (dynamic
-        partition overwrite).  The rows written are counted from the committed
-        Parquet files, which needs only their footers.
+        An overwrite makes a new copy of the table unless `replace_partitions_only`,
+        in which case only the partitions present in `df` are replaced in the
+        newest one (dynamic partition overwrite).  The rows written are counted
+        from the committed Parquet files, which needs only their footers.
         """
         path = self.path(layer, table)
+        if mode == "overwrite" and not replace_partitions_only:
+            number = int(path.rsplit("copy-", 1)[1][:6]) + len(self.copies(layer, table)[:1])
+            path = f"{self._copy(layer, table, number)}-{uuid.uuid4().hex[:8]}"
         # Rebalancing keeps each partition to a few files, and splits the large ones.
         writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
         writer = writer.mode(mode)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         return Written(path, int(rows), len(df.columns), folder_bytes(self.spark, path))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -96,8 +115,8 @@ class Lake:
         return df
 
     def exists(self, layer: str, table: str) -> bool:
-        return has_table(self.spark, self.path(layer, table))
+        return bool(self.copies(layer, table))
 
-    def size(self, layer: str, table: str | None = None) -> int:
-        """Stored bytes of one table, or of a whole layer."""
-        return folder_bytes(self.spark, self.path(layer, table) if table else f"{self.root}/{layer}")
+    def size(self, layer: str, table: str) -> int:
+        """Stored bytes of the newest copy of a table."""
+        return folder_bytes(self.spark, self.path(layer, table))

@@ -40,6 +40,17 @@ def has_table(spark: SparkSession, uri: str) -> bool:
         return False
 
 
+def complete_folders(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the folders in `uri` that hold a finished Spark write, in order; works on any Hadoop file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parent = hadoop.Path(uri)
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(parent):
+        return []
+    found = [status.getPath() for status in files.listStatus(parent) if status.isDirectory()]
+    return sorted(path.getName() for path in found if files.exists(hadoop.Path(path, "_SUCCESS")))
+
+
 def local_data_bytes(path: str) -> int | None:
     """Summed size of the data files under a local `path`; None for remote storage.
 

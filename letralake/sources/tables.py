@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from letralake.operators.literacy import CodeTables
+from letralake.operators.lookup import check_reference_tables
 
 # The six tables delivered by the warehouse and landed in Bronze.
 SOURCE_TABLES = [
@@ -20,9 +23,13 @@ SOURCE_TABLES = [
 ]
 TARGET_TABLES = ["meta_alfabetizacao_municipio", "meta_alfabetizacao_uf", "meta_alfabetizacao_brasil"]
 CODE_TABLES = ["codigo_rede", "codigo_presenca", "codigo_alfabetizado", "codigo_preenchimento"]
-EVENT_TABLE = "eventos_alunos"
-ALL_TABLES = [*SOURCE_TABLES, EVENT_TABLE, *CODE_TABLES]
-
+# How tables are written as CSV, and read back with nulls and empty texts kept apart.
+CSV_FORMAT = {
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# Null is an empty field without quotes; a null text of its own keeps Spark from reading "" as null too.
+CSV_READING = {**CSV_FORMAT, "nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST"}
 
 # Declared layouts of the code tables, so reading them needs no schema inference.
 CODE_TABLE_SCHEMAS = {
@@ -45,14 +52,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def scan_table(spark: SparkSession, fmt: str, options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
+def scan_table(spark: SparkSession, fmt: str, options: dict[str, str] | None = None, path: str | None = None,
+               schema: T.StructType | str | None = None) -> DataFrame:
     """Read a whole table through any Spark data source.
 
     The source is configuration: `parquet`, `orc` or `csv` with a path, `jdbc`
     or a warehouse connector with its options.  Connectors whose jars are not
-    on the classpath fail when the scan is planned.
+    on the classpath fail when the scan is planned, as does a path without a
+    table.  `schema` declares column types for formats that don't store them.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(path) if path is not None else reader.load()
 
 
@@ -86,31 +97,44 @@ CODE_TABLE_SCHEMA = "ID_tipo_rde bigint, Rede string"
 
 def scan_code_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a code table from UTF-8 CSV with a header line and quoted fields."""
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_READING).csv(path)
 
 
-def read_code_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a code table under its declared layout."""
+def read_code_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read a code table, kept as `parquet` or `csv`, under its declared layout."""
+    if fmt == "csv":
+        return scan_code_table(spark, f"{folder.rstrip('/')}/{name}.csv", CODE_TABLE_SCHEMAS[name])
     return spark.read.schema(CODE_TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def load_code_tables(spark: SparkSession, folder: str, with_places: bool = True, check: bool = True) -> CodeTables:
-    """The network, flag, municipality and state code tables of a folder."""
+def load_code_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> CodeTables:
+    """The network, flag and municipality code tables of a folder, for decoding students."""
     return CodeTables.build(
-        rede=read_code_table(spark, folder, "codigo_rede"),
-        presenca=read_code_table(spark, folder, "codigo_presenca"),
-        alfabetizado=read_code_table(spark, folder, "codigo_alfabetizado"),
-        preenchimento=read_code_table(spark, folder, "codigo_preenchimento"),
-        municipios=read_code_table(spark, folder, "municipios") if with_places else None,
-        uf=None,
-        check=check,
+        rede=read_code_table(spark, folder, "codigo_rede", fmt),
+        presenca=read_code_table(spark, folder, "codigo_presenca", fmt),
+        alfabetizado=read_code_table(spark, folder, "codigo_alfabetizado", fmt),
+        preenchimento=read_code_table(spark, folder, "codigo_preenchimento", fmt),
+        municipios=read_code_table(spark, folder, "municipios", fmt),
     )
+
+
+# Per code table: the columns of its key and label, then those of state and region, if any.
+CODE_COLUMNS = {
+    "codigo_uf": ("sigla", "nome", None, "regiao"),
+    "municipios": ("municipio_id", "Municipio", "UF", None),
+    "codigo_rede": ("ID_tipo_rde", "Rede", None, None),
+    "codigo_presenca": ("ID_presenca", "Descricao", None, None),
+    "codigo_alfabetizado": ("id_alfabetizado", "descricao", None, None),
+    "codigo_preenchimento": ("id_preenchimento", "descricao", None, None),
+}
+
+
+def code_entries(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    """All code tables of a folder in one: table_name, code, label, uf, regiao; repeated keys are an error."""
+    tables = {f"{name}.{fmt}": (read_code_table(spark, folder, name, fmt), columns[0]) for name, columns in CODE_COLUMNS.items()}
+    parts = []
+    for name, table in check_reference_tables(tables).items():
+        name = name.removesuffix(f".{fmt}")
+        columns = [F.col(c) if c else F.lit(None) for c in CODE_COLUMNS[name]]
+        parts.append(table.select(F.lit(name).alias("table_name"), *[c.cast("string").alias(n) for c, n in zip(columns, ["code", "label", "uf", "regiao"], strict=True)]))
+    return reduce(DataFrame.unionByName, parts)

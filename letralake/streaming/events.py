@@ -72,6 +72,7 @@ def event_files(
 class EventDrain:
     """Drain an inbox of event files into the streamed Bronze folder of a lake.
 
+    `inbox` is a folder, or a stream with the columns of event_files().
     `on_landed(landed, batch_id)` runs after a batch is landed, with the batch's
     parsed rows read back; it is where Silver and Gold are refreshed.  It must
     be safe to repeat, since a failed batch is re-run under the same id.
@@ -80,7 +81,7 @@ class EventDrain:
     def __init__(
         self,
         spark: SparkSession,
-        inbox: str,
+        inbox: str | DataFrame,
         lake: Lake,
         checkpoint: str | None = None,
         max_files_per_trigger: int | None = None,
@@ -110,9 +111,11 @@ class EventDrain:
     def run(self) -> list[int]:
         """Process every pending file, then stop.  Returns the batch ids this run landed."""
         self._query_id = Future()
-        parsed = parse_events(
-            event_files(self.spark, self.inbox, self.max_files_per_trigger, self.archive_dir)
-        )
+        files = self.inbox
+        if isinstance(files, str):
+            files = event_files(self.spark, files, self.max_files_per_trigger, self.archive_dir)
+        parsed = parse_events(files, keep=("arquivo", "conteudo"))
+        parsed = parsed.withColumn("conteudo", F.when(F.col("corrupt"), F.col("conteudo")))
         query = (
             parsed.writeStream.foreachBatch(self._land)
             .option("checkpointLocation", self.checkpoint)
@@ -216,7 +219,7 @@ def land_arrivals(events: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _utc_day(timestamp: str) -> Column:
+def utc_day(timestamp: str) -> Column:
     """The UTC calendar day, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
 
@@ -228,14 +231,14 @@ def arrivals_per_day(arrivals: DataFrame) -> DataFrame:
     twelve parsed fields; it is found with one aggregate keyed by the event
     (combined map-side), and then counted on its day.
     """
-    per_day = arrivals.groupBy(_utc_day("recebido_em").alias("day")).agg(
+    per_day = arrivals.groupBy(utc_day("recebido_em").alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("corrupt")).alias("bad_files")
     )
     firsts = (
         arrivals.where(~F.col("corrupt"))
         .groupBy(*EVENT_FIELDS)
         .agg(F.min("recebido_em").alias("first_arrival"))
-        .groupBy(_utc_day("first_arrival").alias("day"))
+        .groupBy(utc_day("first_arrival").alias("day"))
         .agg(F.count(F.lit(1)).alias("new_events"))
     )
     out = per_day.join(firsts, "day", "left")
@@ -247,7 +250,6 @@ def arrivals_per_day(arrivals: DataFrame) -> DataFrame:
     )
 
 
-
 def event_table_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a table of landed event documents (arquivo, recebido_em, conteudo).
 

@@ -11,7 +11,7 @@ import pytest
 
 from letralake.operators.literacy import SILVER_STUDENT_COLUMNS, CodeTables, silver_students, silver_targets
 from letralake.operators.lookup import RepeatedKeyError
-from letralake.operators.star import build_facts, check_targets, dimensions, municipal_counts
+from letralake.operators.star import build_facts, check_targets, dimensions, municipal_counts, student_groups
 
 STUDENTS = [
     # ano, id_municipio, id_aluno, rede, presenca, preenchimento_caderno, alfabetizado
@@ -84,7 +84,7 @@ def test_silver_drops_the_duplicate_only(model):
 
 
 def test_dimensions_hold_null_members(model):
-    dims = dimensions(model["silver"])
+    dims = dimensions(student_groups(model["silver"], model["codes"]))
     assert dims["dim_municipio"].count() == 4
     assert dims["dim_rede"].count() == 4
     assert dims["dim_tempo"].count() == 2

@@ -6,18 +6,22 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from letralake.functions.events import EVENT_SCHEMA
 from letralake.operators import profile
-from letralake.operators.analysis import attendance_outliers, gap_trend
+from letralake.operators.analysis import attendance_outliers, gap_trend, kept_by_fact_rules
+from letralake.operators.literacy import latest_results, silver_students
 from letralake.operators.lookup import RepeatedKeyError
 from letralake.plans import jobs
 from letralake.plans import queries as q
-from letralake.plans.metrics import RunRecorder
+from letralake.plans.metrics import RunRecorder, run_summary
 from letralake.plans.model import LiteracyModel
 from letralake.sources.lake import BRONZE, GOLD_FACTS, SILVER, Lake
-from letralake.sources.tables import SOURCE_TABLES, read_table
-from letralake.streaming.events import EventDrain
+from letralake.sources.history import keep_load, load_changes
+from letralake.sources.tables import CODE_COLUMNS, CSV_FORMAT, CSV_READING, SOURCE_TABLES, code_entries, load_code_tables, read_table, scan_table, table_path
+from letralake.streaming.events import EventDrain, event_table_stream
 
 
 def fresh_lake(spark) -> Lake:
@@ -72,12 +76,126 @@ def test_batch_rerun_leaves_layers_unchanged(spark, small):
     lake = fresh_lake(spark)
     m = LiteracyModel(spark, small)
     reader = reader_of(spark, small)
-    events = m.table("eventos_alunos")
-    first = snapshot(jobs.batch_bronze_to_gold(spark, reader, lake, m.codes, events=events).national)
-    silver_first = jobs.read_silver_students(lake).count()
-    second = snapshot(jobs.batch_bronze_to_gold(spark, reader, lake, m.codes, events=events).national)
+    recorder = RunRecorder()
+    land = EventDrain(spark, event_table_stream(spark, table_path(small, "eventos_alunos")), lake).run
+    first = snapshot(jobs.batch_bronze_to_gold(spark, reader, lake, m.codes, recorder, land_events=land).national)
+    silver, events = snapshot(jobs.read_silver_students(lake)), snapshot(jobs.read_streamed_bronze(lake))
+    second = snapshot(jobs.batch_bronze_to_gold(spark, reader, lake, m.codes, land_events=land).national)
     assert first == second
-    assert jobs.read_silver_students(lake).count() == silver_first
+    assert snapshot(jobs.read_silver_students(lake)) == silver and snapshot(jobs.read_streamed_bronze(lake)) == events
+
+    rows_in = {(r.stage, r.table_name): r.input_rows for r in recorder.records}
+    good = m.parsed_events.where("not corrupt").count()
+    for name in SOURCE_TABLES:
+        delivered = m.table(name).count()
+        assert rows_in["bronze", name] == delivered
+        assert rows_in["silver", name] == delivered + (good if name == "alunos" else 0)
+    saved = lake.read("metrics", "stage_metrics").where(F.col("run_id") == recorder.run_id)
+    assert saved.count() == len(recorder.records) and saved.where("rows_per_s is null").count() == 0
+    gold = run_summary(saved).where("stage = 'gold'").first()
+    assert gold.bytes_before == next(r.bytes_before for r in recorder.records if r.stage == "gold")
+
+
+def test_a_table_is_replaced_only_by_a_complete_copy(spark):
+    lake = fresh_lake(spark)
+    first = lake.write(spark.range(3), BRONZE, "t")
+    reader = lake.read(BRONZE, "t")
+    with pytest.raises(Exception, match="stopped"):
+        lake.write(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id")), BRONZE, "t")
+    assert lake.read(BRONZE, "t").count() == 3
+    assert lake.write(spark.range(2), BRONZE, "t").rows == 2
+    assert (lake.read(BRONZE, "t").count(), reader.count(), first.rows) == (2, 3, 3)
+    assert first.bytes > 0 and lake.size(BRONZE, "t") > 0
+
+
+def test_bronze_can_be_limited(spark, small):
+    lake = fresh_lake(spark)
+    jobs.bronze_ingest(reader_of(spark, small), lake, RunRecorder(), limit=4)
+    assert lake.read(BRONZE, "alunos").count() == 4
+
+
+def test_bad_streamed_files_keep_their_text(spark, tmp_path):
+    lake = fresh_lake(spark)
+    # Invented events, the second one cut off on purpose.
+    (tmp_path / "good.json").write_text('{"ano": 2024}')
+    (tmp_path / "bad.json").write_text('{"ano": 20')
+    EventDrain(spark, str(tmp_path), lake).run()
+    assert [tuple(row) for row in jobs.quarantined_events(lake).collect()] == [("bad.json", '{"ano": 20')]
+
+
+def test_only_the_last_event_of_a_student_and_year_stays(spark, small):
+    codes = LiteracyModel(spark, small).codes
+    batch = spark.createDataFrame([(2024, " a ", "batch"), (2023, "a", "batch"), (2024, "b", "batch"), (None, "a", "batch"), (2024, "", "batch")], "ano long, id_aluno string, caderno string")
+    batch = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).cast(t).alias(c) for c, t in ((f.name, f.dataType) for f in EVENT_SCHEMA)])
+    rows = [("1", 5, 2024, "a", "old", False), ("3", 9, 2024, "a ", "new", False), ("2", 9, 2024, "a", "tie", False), ("4", 9, 2024, "", "loose", False), ("5", 10, 2024, "b", "bad", True)]
+    events = spark.createDataFrame(rows, "arquivo string, recebido_em long, ano long, id_aluno string, caderno string, corrupt boolean")
+    events = events.select("arquivo", "recebido_em", "corrupt", *[F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA])
+    found = latest_results(batch, events, codes.rede).select("ano", "id_aluno", "caderno")
+    assert snapshot(found) == sorted(map(repr, [(2024, "a ", "new"), (2024, "", "loose"), (2023, "a", "batch"), (2024, "b", "batch"), (None, "a", "batch"), (2024, "", "batch")]))
+
+
+def test_revisions_lead_to_the_state_fact(spark, small):
+    last = {}
+    for row in q.state_rate_revisions(spark, small).orderBy("month").collect():
+        key = (row.ano, row.UF, row.ID_Rede)
+        assert row.previous_taxa == last.get(key, row).taxa_alfabetizacao or key not in last
+        last[key] = row
+    facts = {(r.ano, r.UF, r.ID_Rede): r for r in LiteracyModel(spark, small).rates.state.collect()}
+    assert last
+    for key, row in last.items():
+        assert (row.alunos_avaliados, row.alunos_alfabetizados, row.taxa_alfabetizacao) == (facts[key].alunos_avaliados, facts[key].alunos_alfabetizados, facts[key].taxa_alfabetizacao)
+
+
+def test_score_variance_adds_up(spark, small):
+    kept = kept_by_fact_rules(LiteracyModel(spark, small).silver).where("proficiencia is not null")
+    scores = kept.select("ano", "UF", "id_municipio", "id_escola", "proficiencia").toPandas()
+    for row in q.score_inequality_by_state(spark, small).collect():
+        own = scores[(scores.ano == row.ano) & (scores.UF == row.UF)]
+        places = own.groupby("id_municipio").proficiencia.transform("mean")
+        schools = own.groupby(["id_municipio", "id_escola"], dropna=False).proficiencia.transform("mean")
+        expected = [len(own), own.proficiencia.mean(), own.proficiencia.var(ddof=0), ((places - own.proficiencia.mean()) ** 2).mean(), ((schools - places) ** 2).mean(), ((own.proficiencia - schools) ** 2).mean()]
+        assert list(row)[2:] == pytest.approx(expected, abs=1e-4)
+
+
+def test_network_totals_sum_the_networks_they_cover(spark, small):
+    facts = LiteracyModel(spark, small).rates.national.toPandas()
+    covers = {5: {2, 3, 5}, 6: {1, 2, 3, 5, 6}, 0: set(range(7))}
+    rows = q.network_total_facts(spark, small).where("grain = 'brasil'").collect()
+    assert {r.ID_Rede for r in rows} == set(covers)
+    for row in rows:
+        assert row.alunos_avaliados == facts[(facts.ano == row.ano) & facts.ID_Rede.isin(covers[row.ID_Rede])].alunos_avaliados.sum()
+
+
+def test_loads_are_kept_and_compared_whole(spark):
+    lake = fresh_lake(spark)
+    nan = float("nan")
+    for load, rows in enumerate([[("a", nan), ("a", nan), ("b", None)], [("a", nan), ("b", None), ("c", 1.0)]], 1):
+        keep_load(lake, "t", load, spark.createDataFrame(rows, "k string, v double"))
+        keep_load(lake, "t", load, spark.createDataFrame([], "k string, v double"))  # already there: changes nothing
+    changes = load_changes(lake, "t", [1, 2]).select("load", "change", "k")
+    assert snapshot(changes) == sorted(map(repr, [(1, "added", "a"), (1, "added", "a"), (1, "added", "b"), (2, "removed", "a"), (2, "added", "c")]))
+
+
+def test_csv_keeps_every_text_apart(spark, tmp_path):
+    # Made-up texts that CSV tends to damage.
+    texts = ["", None, " a ", "\tb\t", 'say "x", y', "line\nbreak", "cr\r\nlf", "Ação", "3.0", "NaN", "\\N", "\\", '"', "#c"]
+    rows = [(n, text, value) for n, (text, value) in enumerate(zip(texts, [0.1 + 0.2, None, float("nan"), 1e300] * 4))]
+    frame = spark.createDataFrame(rows, "n long, text string, value double")
+    frame.write.options(**CSV_FORMAT).csv(str(tmp_path / "t"))
+    assert snapshot(scan_table(spark, "csv", CSV_READING, str(tmp_path / "t"), frame.schema)) == snapshot(frame)
+    with pytest.raises(AnalysisException):
+        scan_table(spark, "csv", CSV_READING, str(tmp_path / "missing"), frame.schema)
+
+
+def test_students_decode_with_code_tables_from_csv(spark, small, tmp_path):
+    for name in CODE_COLUMNS:
+        read_table(spark, small, name).write.options(**CSV_FORMAT).csv(str(tmp_path / f"{name}.csv"))
+    m = LiteracyModel(spark, small)
+    students = m.table("alunos")
+    assert snapshot(silver_students(students, load_code_tables(spark, str(tmp_path), "csv"))) == snapshot(silver_students(students, m.codes))
+    read_table(spark, small, "codigo_rede").write.mode("append").options(**CSV_FORMAT).csv(str(tmp_path / "codigo_rede.csv"))
+    with pytest.raises(RepeatedKeyError, match="codigo_rede.csv"):
+        code_entries(spark, str(tmp_path))
 
 
 def test_conflicting_targets_stop_gold_but_not_single_facts(spark, odd):
@@ -100,9 +218,12 @@ def test_two_drains_with_own_checkpoints_keep_every_event(spark, tmp_path):
 
 def test_gold_is_not_written_when_events_fail_to_land(spark, small):
     lake = fresh_lake(spark)
-    events = spark.range(1).select(F.raise_error(F.lit("unreadable")).cast("string").alias("conteudo"))
+
+    def land():
+        raise OSError("unreadable")
+
     with pytest.raises(jobs.StageFailed, match="Gold was not written"):
-        jobs.batch_bronze_to_gold(spark, reader_of(spark, small), lake, LiteracyModel(spark, small).codes, events=events)
+        jobs.batch_bronze_to_gold(spark, reader_of(spark, small), lake, LiteracyModel(spark, small).codes, land_events=land)
     assert not lake.exists(GOLD_FACTS, "fato_alfabetizacao_municipio")
 
 
@@ -185,7 +306,7 @@ def test_risk_model_beats_chance_on_held_out_rows(spark, medium):
     from letralake.operators.models import risk_training_rows, train_risk_model
 
     model = train_risk_model(risk_training_rows(LiteracyModel(spark, medium).facts.municipal))
-    assert model.test_auc is None or model.test_auc > 0.6
+    assert model.test_auc > 0.6
     scored = q.risk_of_missing_2030(spark, medium)
     assert scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
 
