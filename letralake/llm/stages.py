@@ -45,4 +45,4 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the token ids of all documents into training sequences; one row per piece, with its ids."""
-    return packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary_path(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary_path(), SEQUENCE_TOKENS, keep_ids=True), SEQUENCE_TOKENS)

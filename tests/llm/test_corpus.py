@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, suffix_dedup, vector_search
+from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, stages, suffix_dedup, vector_search
 from letralake.llm.tables import components
 
 SCHEMA = "doc_id long, text string, source string, record int, size string"
@@ -65,6 +65,15 @@ def test_packing_round_trip(documents, texts):
         assert end <= 256
 
 
+def test_packed_sequences_hold_the_texts(spark, documents, texts):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    joined: dict[int, list[int]] = {}
+    for row in sorted(stages.pack_into_sequences(spark, documents, "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        joined.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    assert {n: reference.decode(ids[:-1], skip_special_tokens=False) for n, ids in joined.items()} == {n: text or "" for n, text in texts.items()}
+
+
 def test_packing_plan_is_optimal_on_small_instances():
     """Compares with an exhaustive search over all packings."""
     rng = random.Random(1)
