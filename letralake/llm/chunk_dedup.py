@@ -2,7 +2,9 @@
 
 A gear rolling hash over the last bytes decides where a chunk ends, so the same
 passage falls into the same chunks wherever it stands, and text inserted before
-it shifts nothing.  Chunks are known by their digest.
+it shifts nothing.  Phrases of a few words recur in any large corpus, so chunks
+are never looked up alone: what is known by its digest is a window, the chunks
+that together reach the least length of a passage.
 """
 
 from __future__ import annotations
@@ -40,21 +42,37 @@ def chunk_edges(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], ends, [len(data)]])
 
 
-def _chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Edges and digests of the chunks."""
+def _windows(text: bytes, least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and digests of the windows, by start.
+
+    From each chunk on, the fewest chunks that have `least_bytes`; where none of
+    these windows ends with a chunk, also the fewest up to its end.  So windows
+    cover every run of chunks of that length, and none reaches out of it.
+    """
     data = np.frombuffer(text, np.uint8)
     edges = chunk_edges(data)
-    return edges, span_ids(prefix_table(data), edges[:-1], edges[1:]).view(np.int64)
+    ends = np.searchsorted(edges, edges + least_bytes)
+    starts = np.flatnonzero(ends < len(edges))
+    ends = ends[starts]
+    is_end = edges < least_bytes
+    is_end[ends] = True
+    others = np.flatnonzero(~is_end)
+    starts = np.concatenate([edges[starts], edges[np.searchsorted(edges, edges[others] - least_bytes, "right") - 1]])
+    ends = np.concatenate([edges[ends], edges[others]])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    return starts, ends, span_ids(prefix_table(data), starts, ends).view(np.int64)
 
 
 def cut_repeats(text: bytes, owned: np.ndarray, least_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without runs of repeated chunks of `least_bytes` or more, and these runs."""
-    edges, digests = _chunks(text)
+    """The text without its repeated windows, and the spans that they cover."""
+    starts, ends, digests = _windows(text, least_bytes)
     repeated = np.ones(len(digests), bool)
     repeated[np.unique(digests, return_index=True)[1]] = False
     repeated |= ~np.isin(digests, owned)
-    changes = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-    spans = [(int(edges[a]), int(edges[b])) for a, b in zip(changes[::2], changes[1::2], strict=True) if edges[b] - edges[a] >= least_bytes]
+    depth = np.bincount(starts[repeated], minlength=len(text) + 1) - np.bincount(ends[repeated], minlength=len(text) + 1)
+    changes = np.flatnonzero(np.diff(np.concatenate([[0], (np.cumsum(depth) > 0).astype(np.int8)])))
+    spans = [(int(a), int(b)) for a, b in changes.reshape(-1, 2)]
     kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])
@@ -65,9 +83,9 @@ def cut_repeats(text: bytes, owned: np.ndarray, least_bytes: int) -> tuple[bytes
 def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> DataFrame:
     """`documents` with repeated passages cut from `text`, and `removed`, their spans in UTF-8 bytes.
 
-    A passage goes if its chunks occur in a document with a smaller `doc_id`, or
-    earlier in the same one, and it has `least_bytes` or more; the words at its
-    edges, up to the next chunk, stay.  All other columns pass through.  Null
+    A passage of `least_bytes` or more goes if it stands as a whole in a document
+    with a smaller `doc_id`, or earlier in the same one; the words at its edges,
+    up to the next chunk, stay.  All other columns pass through.  Null
     texts stay null and short or empty ones stay as they are, as do rows with a
     null doc_id.  Rows that share a doc_id are versions of one document and
     don't count as earlier than one another.
@@ -76,7 +94,7 @@ def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> D
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [np.unique(_chunks(text)[1]) for text in batch.column(1).to_pylist()]
+            found = [np.unique(_windows(text, least_bytes)[2]) for text in batch.column(1).to_pylist()]
             if found:
                 # A batch names each digest once, with its first document.
                 digests, owners = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
@@ -85,7 +103,7 @@ def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> D
                 first = np.concatenate([[True], digests[1:] != digests[:-1]])
                 yield pa.RecordBatch.from_arrays([pa.array(digests[first]), pa.array(owners[first])], ["digest", "doc_id"])
 
-    filled = documents.where("doc_id is not null and octet_length(text) > 0")
+    filled = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= max(least_bytes, 1)))
     digests = filled.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(digest, "digest long, doc_id long")
     owners = digests.groupBy("digest").agg(F.min("doc_id").alias("owner"))
     owned = owners.groupBy("owner").agg(F.collect_list("digest").alias("owned"))

@@ -184,6 +184,46 @@ def test_repeated_passages_go_and_other_text_stays(documents, texts):
         assert found[n].text.split()[:15] == texts[n].split()[:15]
 
 
+def test_new_text_of_known_phrases_stays(spark):
+    rng = random.Random(8)
+    earlier = [_prose(rng, 60) for _ in range(60)]
+    phrases = []
+    for text in earlier:
+        edges = chunk_dedup.chunk_edges(np.frombuffer(text.encode(), np.uint8)).tolist()
+        phrases.append(next(text[a:b] for a, b in zip(edges[1:-2], edges[2:-1], strict=True) if 16 <= b - a < 100))
+    new = "".join(phrases)
+    rows = [*enumerate(earlier), (100, new), (101, f"{earlier[0]} {new}")]
+    found = {r.doc_id: r for r in chunk_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100].text == new and not found[100].removed
+    assert len(found[101].text) < 100  # both halves stood together before
+
+
+def test_all_repeated_runs_of_chunks_go_and_no_new_text():
+    rng = random.Random(9)
+    parts = [_prose(rng, rng.randint(3, 40)) + " " for _ in range(12)]
+    runs: set[tuple[bytes, ...]] = set()
+    strings: set[bytes] = set()
+    known = np.zeros(0, np.int64)
+    for _ in range(40):
+        text = "".join(rng.choices(parts, k=5)).encode()
+        edges = chunk_dedup.chunk_edges(np.frombuffer(text, np.uint8)).tolist()
+        chunks = [text[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        must_go, may_go, gone = np.zeros((3, len(text)), bool)
+        for a, start in enumerate(edges):
+            own = {end: tuple(chunks[a : a + n]) for n, end in enumerate(edges[a + 1 :], 1) if end - start >= 128}
+            for end, run in own.items():
+                must_go[start:end] |= run in runs
+            runs.update(own.values())
+        for start in range(len(text) - 127):
+            may_go[start : start + 128] |= text[start : start + 128] in strings
+            strings.add(text[start : start + 128])
+        digests = chunk_dedup._windows(text, 128)[2]
+        for start, end in chunk_dedup.cut_repeats(text, np.setdiff1d(digests, known), 128)[1]:
+            gone[start:end] = True
+        assert not (must_go & ~gone).any() and not (gone & ~may_go).any()
+        known = np.union1d(known, digests)
+
+
 def _vectors() -> dict[int, list | None]:
     rng = np.random.default_rng(2)
     found: dict[int, list | None] = {n: rng.normal(size=16).tolist() for n in range(300)}
