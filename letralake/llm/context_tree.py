@@ -4,31 +4,38 @@ A byte is eight binary decisions.  Each has a tree of contexts, the bytes before
 it, with a Krichevsky-Trofimov estimate at every depth; weighting mixes the
 estimates of all depths by how well they coded the training text.
 
-Spark counts the byte strings of the whole corpus.  The tree itself keeps only
-contexts that make up a minimum share of it; rarer ones of the same parent are
-pooled.  So its size has a bound that does not depend on the corpus.
+Every context that training saw LEAST_SEEN times or more has its own node,
+however large the corpus is; rarer ones of the same parent are pooled.  The tree
+stays in Spark: the contexts that share their last BRANCH bytes are a branch,
+whose nodes one task builds, and only the levels above, whose size the alphabet
+bounds, are sent to all.  Each distinct byte string is scored once in its branch
+and goes back to the texts that hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letralake.llm.hashing import lower_ascii, prefix_table, span_ids, word_spans
-from letralake.llm.tables import stored
+from letralake.llm.tables import stored, sweep_groups
 
-# Bytes of context, and the least share of all training bytes that a context must precede.
-DEPTH, CONTEXT_SHARE = 4, 5e-6
+# Bytes of context, those that a branch shares, and how often a context must be seen.
+DEPTH, BRANCH, LEAST_SEEN = 4, 3, 2
 # Words with at least this share of all tokens are looked up in memory, the others by a join.
 WORD_SHARE = 2e-7
 # The token after the last word of a text.
 END = -1
 _SLICE_BYTES = 4_000_000
-_HELD_KEYS = 6_000_000
+# Texts that look up their strings together, and strings whose branches are built together.
+_PART_BYTES = 16_000_000
+_BLOCK_ROWS = 1_000_000
 
 
 def byte_strings(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,27 +78,30 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, np.bincount(back, np.concatenate(counts)).astype(np.int64)
 
 
-def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words and byte strings, combined over a task for as long as they fit into _HELD_KEYS."""
-    held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
-
-    def release() -> Iterator[pa.RecordBatch]:
-        for is_word, (keys, counts) in held.items():
-            if keys:
-                distinct, number = _merged(keys, counts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), is_word)), pa.array(distinct), pa.array(number)], ["is_word", "key", "n"])
-                keys.clear()
-                counts.clear()
-
-    for batch in batches:
-        for _, texts in _slices(batch):
-            words = np.concatenate([np.full(len(texts), END), *map(_words, texts)])
-            for is_word, found in ((True, words), (False, byte_strings(texts)[0])):
-                for parts, more in zip(held[is_word], np.unique(found, return_counts=True), strict=True):
+def _part_counts(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Count the words and byte strings of one part; strings that only texts without `learns` hold count 0."""
+    words: tuple[list, list] = ([], [])
+    strings: tuple[list, list] = ([], [])
+    for batch in table.to_batches():
+        learns = batch.column(2).to_pylist()
+        for first, texts in _slices(batch):
+            learned = [text for text, own in zip(texts, learns[first:], strict=False) if own]
+            others = [text for text, own in zip(texts, learns[first:], strict=False) if not own]
+            if learned:
+                found = np.concatenate([np.full(len(learned), END), *map(_words, learned)])
+                for parts, more in zip(words, np.unique(found, return_counts=True), strict=True):
                     parts.append(more)
-            if sum(len(k) for keys, _ in held.values() for k in keys) > _HELD_KEYS:
-                yield from release()
-    yield from release()
+                for parts, more in zip(strings, np.unique(byte_strings(learned)[0], return_counts=True), strict=True):
+                    parts.append(more)
+            if others:
+                strings[0].append(np.unique(byte_strings(others)[0]))
+                strings[1].append(np.zeros(len(strings[0][-1]), np.int64))
+    part = table.column("part")[0].as_py()
+    for is_word, (keys, counts) in ((True, words), (False, strings)):
+        if keys:
+            distinct, number = _merged(keys, counts)
+            columns = [np.full(len(distinct), part), np.full(len(distinct), is_word), distinct, number]
+            yield from pa.table(dict(zip(["part", "is_word", "key", "n"], columns, strict=True))).to_batches(200_000)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -118,45 +128,52 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places, keys[places] == wanted
 
 
+def _bits_of(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of these strings, and how often a zero and a one followed each."""
+    prefixes = [(strings >> 8 << 8) | (1 << bit) | ((strings & 255) >> (8 - bit)) for bit in range(8)]
+    bits = np.concatenate([(strings >> (7 - bit)) & 1 for bit in range(8)])
+    nodes, back = np.unique(np.concatenate(prefixes), return_inverse=True)
+    weights = np.tile(counts, 8).astype(float)
+    return nodes, np.bincount(back, weights * (1 - bits), len(nodes)), np.bincount(back, weights * bits, len(nodes))
+
+
 class ContextTree:
-    """The weighted tree, from counts of (context, next byte) at each depth.
+    """Weighted levels of the tree, from counts of (context, next byte) at each depth.
 
-    `strings[d]` holds d bytes of context and the next byte, sorted, for the
-    contexts kept at depth d; `counts[d]` how often each occurs.  A node is a
-    context and the bits of the next byte so far, as `context << 8 | 1 bits`.
+    `strings[i]` holds `top + i` bytes of context and the next byte, sorted, for
+    the contexts kept at that depth; `counts[i]` how often each occurs.  A node
+    is a context and the bits of the next byte so far, as `context << 8 | 1 bits`.
+    `below` is what the levels under the last one sum up to, as `above` of their
+    trees: node, log weighted probability, zeros and ones.
     """
 
-    def __init__(self, strings: list[np.ndarray], counts: list[np.ndarray]):
-        self.strings = strings
-        self.nodes, zeros, ones = [], [], []
-        for own, number in zip(strings, counts, strict=True):
-            prefixes = [(own >> 8 << 8) | (1 << bit) | ((own & 255) >> (8 - bit)) for bit in range(8)]
-            bits = np.concatenate([(own >> (7 - bit)) & 1 for bit in range(8)])
-            nodes, back = np.unique(np.concatenate(prefixes), return_inverse=True)
-            weights = np.tile(number, 8).astype(float)
-            self.nodes.append(nodes)
-            ones.append(np.bincount(back, weights * bits, len(nodes)))
-            zeros.append(np.bincount(back, weights * (1 - bits), len(nodes)))
-
-        self.estimates = [((b + 0.5) / (a + b + 1)).astype(np.float32) for a, b in zip(zeros, ones, strict=True)]
-        self.pooled, self.stops = [np.zeros(0, np.float32)] * len(strings), [np.ones(len(n), np.float32) for n in self.nodes]
-        deeper = None  # log weighted probability of the nodes one level down
-        for depth in range(len(strings) - 1, -1, -1):
-            own = _log_kt(zeros[depth], ones[depth])
-            if deeper is None:
-                deeper = own
-                continue
-            below = self.nodes[depth + 1]
-            parents, _ = _find(self.nodes[depth], ((below >> 8) & ((1 << 8 * depth) - 1)) << 8 | (below & 255))
-            size = len(self.nodes[depth])
-            rest = [np.maximum(n[depth] - np.bincount(parents, n[depth + 1], size), 0) for n in (zeros, ones)]
-            split = np.bincount(parents, deeper, size) + _log_kt(*rest)
-            weighted = np.logaddexp(own, split) - np.log(2)
-            self.stops[depth] = np.exp(own - np.log(2) - weighted).astype(np.float32)
-            self.pooled[depth] = ((rest[1] + 0.5) / (rest[0] + rest[1] + 1)).astype(np.float32)
-            deeper = weighted
-        # Log probability of each known string if its context ends at that depth.
-        self.known = [self._by_bits(own, depth).astype(np.float32) for depth, own in enumerate(strings)]
+    def __init__(self, strings: list[np.ndarray], counts: list[np.ndarray], top: int = 0, below: tuple[np.ndarray, ...] | None = None):
+        self.nodes, self.estimates, self.pooled, self.stops = [], [], [], []
+        for depth in range(top + len(strings) - 1, top - 1, -1):
+            nodes, zeros, ones = _bits_of(strings[depth - top], counts[depth - top])
+            estimates = (ones + 0.5) / (zeros + ones + 1)
+            weighted = own = _log_kt(zeros, ones)
+            pooled, stops = estimates, np.ones(len(nodes))
+            if below is not None:
+                parents, _ = _find(nodes, below[0])
+                split, *deeper = (np.bincount(parents, sums, len(nodes)) for sums in below[1:])
+                rest = [np.maximum(n - d, 0) for n, d in zip((zeros, ones), deeper, strict=True)]
+                weighted = np.logaddexp(own, split + _log_kt(*rest)) - np.log(2)
+                stops = np.exp(own - np.log(2) - weighted)
+                pooled = (rest[1] + 0.5) / (rest[0] + rest[1] + 1)
+            for levels, level in ((self.nodes, nodes), (self.estimates, estimates), (self.pooled, pooled), (self.stops, stops)):
+                levels.insert(0, level if level is nodes else level.astype(np.float32))
+            if depth:
+                above, back = np.unique(((nodes >> 8) & ((1 << 8 * (depth - 1)) - 1)) << 8 | (nodes & 255), return_inverse=True)
+                below = (above, *(np.bincount(back, sums, len(above)) for sums in (weighted, zeros, ones)))
+        self.above = below
+
+    def with_branches(self, branches: ContextTree) -> ContextTree:
+        """This tree with the levels of `branches` under its own."""
+        whole = copy(self)
+        for name in ("nodes", "estimates", "pooled", "stops"):
+            setattr(whole, name, getattr(self, name) + getattr(branches, name))
+        return whole
 
     def _by_bits(self, strings: np.ndarray, deepest: int) -> np.ndarray:
         """log10 probability of the last byte, mixed over depths 0 to `deepest`, which must be kept."""
@@ -171,7 +188,7 @@ class ContextTree:
                     chance = np.full(len(strings), 0.5)
                     continue
                 if chance is None:
-                    chance = self.pooled[depth][places] if len(self.pooled[depth]) else self.estimates[depth][places]
+                    chance = self.pooled[depth][places]
                 stop = self.stops[depth][places]
                 chance = np.where(found, stop * self.estimates[depth][places] + (1 - stop) * chance, 0.5)
             total += np.log10(np.where(is_one, chance, 1 - chance))
@@ -179,35 +196,93 @@ class ContextTree:
 
     def log10(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each string after the bytes before it."""
-        result = np.zeros(len(strings))
+        result = np.full(len(strings), -8 * np.log10(2))  # stays if nothing was learned at all
         left = np.arange(len(strings))
-        for depth in range(len(self.strings) - 1, -1, -1):
+        for depth in range(len(self.nodes) - 1, -1, -1):
             own = strings[left] & ((1 << 8 * (depth + 1)) - 1)
-            places, found = _find(self.strings[depth], own)
-            result[left[found]] = self.known[depth][places[found]] if found.any() else 0
-            left, own = left[~found], own[~found]
             _, kept = _find(self.nodes[depth], own >> 8 << 8 | 1)
             if kept.any():
                 result[left[kept]] = self._by_bits(own[kept], depth)
             left = left[~kept]
-        result[left] = -8 * np.log10(2)  # nothing was learned at all
         return result
 
 
-def _learn(counts: DataFrame) -> ContextTree:
-    """Build the tree from the corpus counts of byte strings; only common contexts leave Spark."""
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    shorter = counts.select(depths, "key", "n").withColumn("string", F.expr(f"key & element_at(array({', '.join(str((1 << 8 * (d + 1)) - 1) + 'L' for d in range(DEPTH + 1))}), depth + 1)"))
-    shorter = shorter.groupBy("depth", "string").agg(F.sum("n").alias("n"))
-    context = Window.partitionBy("depth", F.shiftright("string", 8))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = shorter.withColumn("of_context", F.sum("n").over(context)).where(F.col("of_context") >= F.lit(CONTEXT_SHARE * total))
-    table = kept.select("depth", "string", "n").toArrow()
-    depth, string, number = (table.column(c).to_numpy() for c in ("depth", "string", "n"))
-    order = np.lexsort((string, depth))
-    edges = np.searchsorted(depth[order], np.arange(DEPTH + 2))
-    parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return ContextTree([string[p] for p in parts], [number[p] for p in parts])
+def _levels(strings: np.ndarray, counts: np.ndarray, depths: range) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Strings and counts at each depth, for contexts seen LEAST_SEEN times or more."""
+    kept, numbers = [], []
+    for depth in depths:
+        own, number = _merged([strings & ((1 << 8 * (depth + 1)) - 1)], [counts])
+        _, context = np.unique(own >> 8, return_inverse=True)
+        common = np.bincount(context, number)[context] >= LEAST_SEEN if len(own) else np.zeros(0, bool)
+        kept.append(own[common])
+        numbers.append(number[common])
+    return kept, numbers
+
+
+def _branches(strings: np.ndarray, counts: np.ndarray) -> ContextTree:
+    return ContextTree(*_levels(strings, counts, range(BRANCH, DEPTH + 1)), top=BRANCH)
+
+
+def _by_branch(strings: DataFrame, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Run `work` on blocks of whole branches; `strings` has `key` among its columns."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size = 0
+        for batch in batches:
+            branch = batch.column(0).to_numpy()
+            if size >= _BLOCK_ROWS:
+                last = held[-1].column(0)[-1].as_py()
+                same = int(np.searchsorted(branch, last, "right"))
+                if same < len(batch):
+                    yield from work(pa.Table.from_batches([*held, batch.slice(0, same)]))
+                    held, size, batch = [], 0, batch.slice(same)
+            if len(batch):
+                held.append(batch)
+                size += len(batch)
+        if held:
+            yield from work(pa.Table.from_batches(held))
+
+    branch = F.expr(f"shiftright(key, 8) & {(1 << 8 * BRANCH) - 1}L").alias("branch")
+    return strings.select(branch, *strings.columns).repartition("branch").sortWithinPartitions("branch").mapInArrow(blocks, schema)
+
+
+def _learn_top(strings: DataFrame) -> ContextTree:
+    """The levels above the branches: at most 256 ** BRANCH strings, whatever the corpus."""
+
+    def sums(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys, counts = _merged([table.column("key").to_numpy()], [table.column("n").to_numpy()])
+        short, number = _merged([keys & ((1 << 8 * BRANCH) - 1)], [counts])
+        none = np.zeros(len(short))
+        for is_node, columns in ((False, (short, none, number.astype(float), none)), (True, _branches(keys, counts).above)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), is_node)), *map(pa.array, columns)], ["is_node", "key", "log", "zeros", "ones"])
+
+    found = _by_branch(strings.where("n > 0").select("key", "n"), sums, "is_node boolean, key long, log double, zeros double, ones double")
+    found = found.groupBy("is_node", "key").agg(*[F.sum(c).alias(c) for c in ("log", "zeros", "ones")]).toArrow()
+    is_node = found.column("is_node").to_numpy()
+    key, log, zeros, ones = (found.column(c).to_numpy() for c in ("key", "log", "zeros", "ones"))
+    levels = _levels(key[~is_node], zeros[~is_node], range(BRANCH))
+    return ContextTree(*levels, below=(key[is_node], log[is_node], zeros[is_node], ones[is_node]))
+
+
+def _score_strings(strings: DataFrame) -> DataFrame:
+    """(part, keys, logs): the strings of each part with their log10 probabilities, packed as 64-bit and 32-bit numbers."""
+    top = strings.sparkSession.sparkContext.broadcast(_learn_top(strings))
+
+    def score(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        part, key, n = (table.column(c).to_numpy() for c in ("part", "key", "n"))
+        distinct, back = np.unique(key, return_inverse=True)
+        counts = np.bincount(back, n).astype(np.int64)
+        seen = counts > 0
+        logs = top.value.with_branches(_branches(distinct[seen], counts[seen])).log10(distinct).astype(np.float32)[back]
+        order = np.lexsort((key, part))
+        part, key, logs = part[order], key[order], logs[order]
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        spans = list(zip(edges[:-1], edges[1:], strict=True))
+        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (key, logs)]
+        yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), *packed], ["part", "keys", "logs"])
+
+    return _by_branch(strings.select("part", "key", "n"), score, "part long, keys binary, logs binary")
 
 
 def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
@@ -219,24 +294,33 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     training), train_tokens, and base_score, the log10 probability with one
     added to each count.  A null or empty text is an end alone.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    schema = "is_word boolean, key long, n long"
-    counts = documents.where(learns).select("doc_id", F.col("text").cast("binary")).mapInArrow(_corpus_counts, schema)
-    counts = stored(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    words = counts.where("is_word").select(F.col("key").alias("word"), "n")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    parts = 1 + (documents.agg(F.sum(size.cast("long"))).first()[0] or 0) // _PART_BYTES
+    rows = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("binary").alias("text"),
+        F.coalesce(learns, F.lit(False)).alias("learns"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"),
+    )
+    counts = stored(sweep_groups(rows, ["part"], _part_counts, "part long, is_word boolean, key long, n long", least=1), "corpus-counts")
+    words = stored(counts.where("is_word").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")), "word-counts")
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= max(1.0, WORD_SHARE * tokens)).toArrow()  # at most 1 / WORD_SHARE rows
     order = np.argsort(common.column("word").to_numpy())
     common_words, common_counts = common.column("word").to_numpy()[order], common.column("n").to_numpy()[order]
-    model = documents.sparkSession.sparkContext.broadcast((_learn(counts.where("not is_word")), common_words, np.log10(common_counts + 1.0)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, logs = model.value
-        for batch in batches:
+    held = documents.sparkSession.sparkContext.broadcast((common_words, np.log10(common_counts + 1.0)))
+
+    def score(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        known, logs = held.value
+        is_text = table.column("row").is_valid()
+        packed = table.filter(pc.invert(is_text))
+        keys, chances = (np.frombuffer(b"".join(packed.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("logs", np.float32)))
+        order = np.argsort(keys)
+        keys, chances = keys[order], chances[order].astype(float)
+        for batch in table.filter(is_text).select(["doc_id", "text", "row"]).to_batches():
             for first, texts in _slices(batch):
                 strings, starts = byte_strings(texts)
-                distinct = np.unique(strings)
-                scores = np.add.reduceat(tree.log10(distinct)[np.searchsorted(distinct, strings)], starts)
+                scores = np.add.reduceat(chances[np.searchsorted(keys, strings)], starts)
                 out = []
                 for text in texts:
                     own = np.append(_words(text), END)
@@ -250,7 +334,9 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
                 )
 
     schema = "doc_id long, row long, n_bytes long, score double, n_tokens long, n_common long, log_common double, rare array<long>"
-    scored = stored(rows.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(score, schema), "scored-texts")
+    both = rows.select("part", "doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    both = both.unionByName(_score_strings(counts.where("not is_word")), allowMissingColumns=True)
+    scored = stored(sweep_groups(both, ["part"], score, schema, least=1), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("log_rare"))
     none = F.lit(0)

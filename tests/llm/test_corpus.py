@@ -310,6 +310,15 @@ def test_text_scores(documents, texts):
         assert rows[n].score < 0
 
 
+def test_rare_contexts_are_kept_in_a_large_corpus(spark):
+    """What a small source says often enough is learned, however much text stands beside it."""
+    rng = random.Random(5)
+    words = _prose(rng, 60).split()
+    rows = [(n, " ".join(rng.choices(words, k=25_000))) for n in range(20)] + [(n, "7041829536") for n in range(100, 111)]
+    scored = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 110)
+    assert scored.where("doc_id = 110").first().bits_per_byte < 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
