@@ -145,6 +145,10 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
                     owners.append(np.full(len(found[-1]), owner))
             if found:
                 first, (string,), owner = _by_owner([np.concatenate(found)], np.concatenate(owners))
+                # Rows of one document name a string once; it is late only for documents after the first.
+                new = first.copy()
+                new[1:] |= owner[1:] != owner[:-1]
+                first, string, owner = first[new], string[new], owner[new]
                 meets = np.where(first, string, owner)
                 yield pa.RecordBatch.from_arrays([pa.array(meets), pa.array(owner), pa.array(string, mask=first)], ["meets", "owner", "late"])
 

@@ -171,6 +171,17 @@ def test_repeated_strings_match_a_scan(documents, texts):
         assert sum(s.end - s.start for s in found[n].removed) == gone.sum() and found[n].n_bytes == len(data)
 
 
+def test_versions_of_a_document_keep_their_strings(spark):
+    """Two equal rows of one document, beside a later one that shares part of their text."""
+    rng = random.Random(6)
+    text = _prose(rng, 100)
+    other = f"{_prose(rng, 30)} {text[200:420]} {_prose(rng, 30)}"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, other)], "doc_id long, text string").coalesce(1)
+    found = suffix_dedup.without_repeated_strings(rows, 100).collect()
+    assert [bytes(r.kept).decode() for r in found if r.doc_id == 1] == [text, text]
+    assert [sum(s.end - s.start for s in r.removed) >= 220 for r in found if r.doc_id == 2] == [True]
+
+
 def test_repeated_passages_go_and_other_text_stays(documents, texts):
     cut = chunk_dedup.without_repeated_passages(documents)
     assert cut.columns == [*documents.columns, "removed"]
