@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, stages, suffix_dedup, vector_search
+from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, stages, suffix_dedup, tokens, vector_search
 from letralake.llm.tables import components
 
 SCHEMA = "doc_id long, text string, source string, record int, size string"
@@ -65,6 +65,15 @@ def test_packing_round_trip(documents, texts):
         assert end <= 256
 
 
+def test_end_of_text_inside_a_text_is_one_token():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = tokens.load_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a  <|endoftext|>b", "<|endoftext"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text).ids
+
+
 def test_packed_sequences_hold_the_texts(spark, documents, texts):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
