@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, suffix_dedup, vector_search
+from letralake.llm import chunk_dedup, context_tree, embedding_dedup, minhash_dedup, mixing, packing, quality, sharding, suffix_dedup, toxicity, vector_search
 
 SEQUENCE_TOKENS = 2048
 # Weights that sources take in turn, in code point order of their names.
@@ -114,3 +114,10 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
     is_held_out = held_out(3, 1)
     scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~is_held_out)
     return scored.select("doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of every document by a tagger learned from the labels of four of five, with its offending spans."""
+    is_held_out = held_out(5, 0)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~is_held_out)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
