@@ -9,10 +9,10 @@ A failing table is recorded and the other tables still land; Gold is skipped
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,9 +41,9 @@ from letralake.operators.star import (
     student_groups,
 )
 from letralake.plans.metrics import RunRecorder
-from letralake.session import shared_dir
-from letralake.sources.paths import has_table
-from letralake.sources.lake import BRONZE, GOLD_DIMENSIONS, GOLD_FACTS, SILVER, STREAMED_BRONZE, Lake, folder_bytes
+from letralake.sources.landed import LandedBatches, in_years
+from letralake.sources.paths import data_files
+from letralake.sources.lake import BRONZE, GOLD_DIMENSIONS, GOLD_FACTS, SILVER, STREAMED_BRONZE, Lake
 from letralake.sources.tables import SOURCE_TABLES, TARGET_TABLES
 
 EVENT_TABLE = "eventos_alunos"
@@ -57,6 +57,8 @@ SILVER_SOURCES = {
     "meta_alfabetizacao_uf": ["meta_alfabetizacao_uf"],
     "meta_alfabetizacao_brasil": ["meta_alfabetizacao_brasil"],
 }
+# Layer and name of the stored student counts that Gold is built from.
+STUDENT_COUNTS = ("gold/counts", "contagem_alunos")
 # Silver tables the Gold star schema reads.
 GOLD_INPUTS = ["alunos", *TARGET_TABLES]
 
@@ -117,7 +119,7 @@ def bronze_ingest(
             with recorder.stage("bronze", name) as rec:
                 source = limit_rows(read_source(name), limit)
                 rec.input_rows = source.count()
-                written = lake.write(source, BRONZE, name)
+                written = lake.write(source, BRONZE, name, by_year=name == "alunos" and "ano" in source.columns)
                 rec.output_rows = written.rows
                 rec.columns = written.columns
                 rec.bytes_before = rec.bytes_after = written.bytes
@@ -141,21 +143,19 @@ def quarantined_events(lake: Lake) -> DataFrame:
     return read_streamed_bronze(lake, QUARANTINE_SCHEMA).where("corrupt").select("arquivo", "conteudo")
 
 
-def read_streamed_bronze(lake: Lake, schema: T.StructType = STREAMED_EVENT_SCHEMA) -> DataFrame:
-    """Every event file landed by the stream: arquivo, the twelve parsed fields, corrupt.
+def landed_events(lake: Lake) -> LandedBatches:
+    """Streamed Bronze: the batches of event files landed so far."""
+    return LandedBatches(lake.spark, f"{lake.root}/{STREAMED_BRONZE}")
 
-    Batches live in folders named by batch id; the listing is recursive so those
-    folder names are not read as a column.
-    """
-    path = f"{lake.root}/{STREAMED_BRONZE}"
-    if not has_table(lake.spark, path):
-        return lake.spark.createDataFrame([], schema)
-    try:
-        return lake.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return lake.spark.createDataFrame([], schema)
+
+def read_streamed_bronze(lake: Lake, schema: T.StructType = STREAMED_EVENT_SCHEMA, years: list[int | None] | None = None) -> DataFrame:
+    """Every event file landed by the stream, or those of `years`: arquivo, the twelve parsed fields, corrupt."""
+    return landed_events(lake).read(schema, years)
+
+
+def compact_streamed_bronze(lake: Lake) -> list[str]:
+    """Merge the small files of streamed Bronze into few for each year; returns the new ones."""
+    return landed_events(lake).compact(QUARANTINE_SCHEMA)
 
 
 # --------------------------------------------------------------------------- Silver
@@ -185,7 +185,7 @@ def silver_refresh(lake: Lake, codes: CodeTables, recorder: RunRecorder, events:
                 rec.bytes_before = lake.size(BRONZE, table)
                 if table == "alunos":
                     rec.input_rows += events.where(~F.col("corrupt")).count()
-                    rec.bytes_before += lake.size(BRONZE, EVENT_TABLE) + folder_bytes(lake.spark, f"{lake.root}/{STREAMED_BRONZE}")
+                    rec.bytes_before += lake.size(BRONZE, EVENT_TABLE) + landed_events(lake).size()
                 written = lake.write(build(), SILVER, table, partition_by=partition_by)
                 rec.output_rows = written.rows
                 rec.columns = written.columns
@@ -223,19 +223,50 @@ def read_silver_students(lake: Lake) -> DataFrame:
 # --------------------------------------------------------------------------- Gold
 
 
+def silver_year_files(lake: Lake) -> dict[int | None, str]:
+    """For each year of Silver students a digest of its file names, which every rewrite of the year changes."""
+    names: dict[int | None, list[str]] = {}
+    for path, _ in data_files(lake.spark, lake.path(SILVER, "alunos")):
+        folder, name = path.split("/")[-2:]
+        year = folder.removeprefix("ano=")
+        names.setdefault(int(year) if year.lstrip("-").isdigit() else None, []).append(name)
+    return {year: hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest() for year, found in names.items()}
+
+
+def count_students(lake: Lake, codes: CodeTables) -> DataFrame:
+    """The counts of student_groups() over Silver, recounting only the years whose files have changed.
+
+    The counts are kept as a Gold table with the state of the files that each year was
+    counted from, so it doesn't matter which job changed Silver, or how often.
+    """
+    files = silver_year_files(lake)
+    kept, counted = None, {}
+    if lake.exists(*STUDENT_COUNTS):
+        kept = lake.read(*STUDENT_COUNTS)
+        counted = {row["ano"]: row["silver_files"] for row in kept.select("ano", "silver_files").distinct().collect()}
+    changed = [year for year, state in files.items() if counted.get(year) != state]
+    if kept is None or changed or set(counted) - set(files):
+        state = F.create_map(*[F.lit(part) for year, digest in files.items() for part in (str(year), digest)]) if files else F.create_map().cast("map<string,string>")
+        fresh = student_groups(lake.read(SILVER, "alunos", SILVER_STUDENT_SCHEMA, years=changed), codes)
+        fresh = fresh.withColumn("silver_files", F.try_element_at(state, F.coalesce(F.col("ano").cast("string"), F.lit("None"))))
+        if kept is not None:
+            fresh = kept.where(in_years(F.col("ano"), [year for year in files if year not in changed])).unionByName(fresh)
+        lake.write(fresh, *STUDENT_COUNTS)
+    return lake.read(*STUDENT_COUNTS).drop("silver_files")
+
+
 def gold_star_schema(lake: Lake, codes: CodeTables, recorder: RunRecorder) -> Facts:
     """Build and publish the four dimensions and three facts from Silver.
 
     Silver students are scanned once, for their counts per municipality and
-    network.  That result is small and is checkpointed; the dimensions, the facts
-    and the rows excluded for a missing key all come from it.  Repeated target
-    keys fail the job before any Gold table is written.
+    network, and of years counted before only those that have changed.  That result
+    is small and is stored; the dimensions, the facts and the rows excluded for a
+    missing key all come from it.  Repeated target keys fail the job before any
+    Gold table is written.
     """
-    shared_dir(lake.spark)  # checkpoints below need the shared folder
-    silver = read_silver_students(lake)
     targets = {name: lake.read(SILVER, name) for name in TARGET_TABLES}
     check_targets({grain: targets[table] for grain, table in TARGET_TABLE_OF.items()})
-    groups = student_groups(silver, codes).checkpoint()
+    groups = count_students(lake, codes)
     facts = build_facts(
         complete_groups(groups),
         targets["meta_alfabetizacao_municipio"],

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -17,38 +16,58 @@ def local_path(uri: str) -> str | None:
     return None
 
 
-def has_table(spark: SparkSession, uri: str) -> bool:
-    """True when `uri` holds a readable Parquet table.
+# Folders that this process wrote; nothing else is ever deleted.
+_made: set[str] = set()
 
-    Local folders are checked directly; remote ones by resolving the table's
-    schema, which lists its files.
-    """
-    path = local_path(uri)
-    if path is not None:
-        if os.path.isfile(path):
-            return True
-        if not os.path.isdir(path):
-            return False
-        for _, _, files in os.walk(path):
-            if any(not f.startswith(("_", ".")) for f in files):
-                return True
-        return False
-    try:
-        spark.read.parquet(uri).schema
-        return True
-    except AnalysisException:
+
+def note_made(uri: str) -> None:
+    """Remember that this run is about to write the folder `uri`."""
+    _made.add(uri.rstrip("/"))
+
+
+def remove_made(spark: SparkSession, uri: str) -> bool:
+    """Delete a folder or file that this run wrote; anything else stays, and the result is False."""
+    parts = uri.rstrip("/").split("/")
+    if not any("/".join(parts[:end]) in _made for end in range(1, len(parts) + 1)):
         return False
+    path, files = _hadoop_path(spark, uri)
+    return bool(files.delete(path, True))
 
 
-def complete_folders(spark: SparkSession, uri: str) -> list[str]:
-    """Names of the folders in `uri` that hold a finished Spark write, in order; works on any Hadoop file system."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    parent = hadoop.Path(uri)
-    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _hadoop_path(spark: SparkSession, uri: str) -> tuple:
+    """A path and its file system, local or remote."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folders_in(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the folders in `uri`, in order, but for hidden ones; none if there is no such folder."""
+    parent, files = _hadoop_path(spark, uri)
     if not files.exists(parent):
         return []
-    found = [status.getPath() for status in files.listStatus(parent) if status.isDirectory()]
-    return sorted(path.getName() for path in found if files.exists(hadoop.Path(path, "_SUCCESS")))
+    names = [status.getPath().getName() for status in files.listStatus(parent) if status.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def complete_folders(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the folders in `uri` that hold a finished Spark write, in order."""
+    return [name for name in folders_in(spark, uri) if _exists(spark, f"{uri}/{name}/_SUCCESS")]
+
+
+def _exists(spark: SparkSession, uri: str) -> bool:
+    path, files = _hadoop_path(spark, uri)
+    return bool(files.exists(path))
+
+
+def data_files(spark: SparkSession, uri: str) -> list[tuple[str, int]]:
+    """Path and bytes of every Parquet file at or under `uri`."""
+    path, files = _hadoop_path(spark, uri)
+    found, each = [], files.listFiles(path, True)
+    while each.hasNext():
+        status = each.next()
+        if status.getPath().getName().endswith(".parquet"):
+            found.append((status.getPath().toString(), int(status.getLen())))
+    return sorted(found)
 
 
 def local_data_bytes(path: str) -> int | None:

@@ -32,8 +32,9 @@ from letralake.operators.literacy import (
     silver_students,
     union_batch_stream,
 )
-from letralake.plans.jobs import EVENT_TABLE, STREAMED_EVENT_SCHEMA, read_streamed_bronze
-from letralake.sources.lake import BRONZE, SILVER, STREAMED_BRONZE, Lake
+from letralake.plans.jobs import EVENT_TABLE, STREAMED_EVENT_SCHEMA, landed_events, read_streamed_bronze
+from letralake.sources.lake import BRONZE, SILVER, Lake
+from letralake.sources.landed import in_years
 from letralake.sources.paths import local_path
 
 EVENT_FILE_SCHEMA = T.StructType(
@@ -98,15 +99,12 @@ class EventDrain:
         self.batches: list[int] = []
         self._query_id: Future[str] = Future()
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.lake.root}/{STREAMED_BRONZE}/query={self._query_id.result()}/batch={batch_id:012d}"
-
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        path = self.batch_path(batch_id)
-        batch.write.mode("overwrite").parquet(path)
+        path = landed_events(self.lake).write_batch(batch, self._query_id.result(), batch_id)
         self.batches.append(batch_id)
         if self.on_landed is not None:
-            self.on_landed(self.spark.read.schema(STREAMED_EVENT_SCHEMA).parquet(path), batch_id)
+            landed = self.spark.read.schema(STREAMED_EVENT_SCHEMA).option("recursiveFileLookup", "true")
+            self.on_landed(landed.parquet(path), batch_id)
 
     def run(self) -> list[int]:
         """Process every pending file, then stop.  Returns the batch ids this run landed."""
@@ -135,28 +133,23 @@ def touched_years(landed: DataFrame) -> DataFrame:
     return landed.where(~F.col("corrupt")).select("ano").distinct()
 
 
-def _in_years(df: DataFrame, years: list[int | None]) -> DataFrame:
-    """Rows of `df` whose `ano` is one of `years`; the filter reaches the scan."""
-    known = F.col("ano").isin([year for year in years if year is not None])
-    return df.where(known | F.col("ano").isNull() if None in years else known)
-
-
 def merge_into_silver(lake: Lake, codes: CodeTables, landed: DataFrame) -> None:
     """Rebuild the Silver student years touched by `landed` from all of Bronze.
 
     Rows in different years are never equal, so cleaning and de-duplicating one
     year at a time gives exactly the rows a full rebuild would; the result
-    replaces only those year partitions (dynamic partition overwrite).  The
-    few touched years become a filter on Bronze, and the write is idempotent, so replaying a batch changes nothing.
+    replaces only those year partitions (dynamic partition overwrite).  Bronze
+    keeps years apart, so only files of the touched years are opened.  The write
+    is idempotent, so replaying a batch changes nothing.
     """
     years = [row["ano"] for row in touched_years(landed).collect()]
     if not years:
         return
-    batch = _in_years(lake.read(BRONZE, "alunos"), years)
-    events = read_streamed_bronze(lake)
+    events = read_streamed_bronze(lake, years=years)
     if lake.exists(BRONZE, EVENT_TABLE):
-        events = events.unionByName(parse_events(lake.read(BRONZE, EVENT_TABLE)))
-    stacked = union_batch_stream(batch, _in_years(events_as_students(events, codes.rede), years))
+        documents = parse_events(lake.read(BRONZE, EVENT_TABLE))
+        events = events.unionByName(documents.where(in_years(F.col("ano"), years)))
+    stacked = union_batch_stream(lake.read(BRONZE, "alunos", years=years), events_as_students(events, codes.rede))
     rebuilt = silver_students(stacked, codes).select(*SILVER_STUDENT_COLUMNS)
     (
         rebuilt.hint("rebalance", "ano").write.mode("overwrite")
