@@ -17,9 +17,14 @@ def whole_number(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     text = strip(c.cast("string"))
-    # Casts alone would take Java notations such as '3d' too, and a double loses digits of long codes.
-    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("decimal(38,18)")
-    return F.when(number == F.floor(number), number.try_cast("bigint")).cast("bigint")
+    # Casts alone would take Java notations such as '3d' too, and round away small fractions.
+    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text)
+    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
+    digits = F.concat(F.regexp_extract(number, r"^[+-]?([0-9]*)", 1), fraction)
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.*)$", 1).try_cast("int"), F.lit(0))
+    is_whole = (F.length(F.rtrim(digits, F.lit("0"))) == 0) | (exponent - F.length(fraction) + zeros >= 0)
+    return F.when(is_whole, number.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def round_half_even(col: Column, places: int = 2) -> Column:

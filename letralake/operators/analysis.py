@@ -16,6 +16,7 @@ from letralake.functions.numbers import nan_to_null, percentage, round_half_even
 from letralake.functions.text import strip
 from letralake.operators.literacy import FACT_KEYS, CodeTables, FlagCodes, target_year_columns
 from letralake.operators.star import COUNTS, NATIONAL, STATE
+from letralake.session import stored
 
 
 def kept_by_fact_rules(silver: DataFrame) -> DataFrame:
@@ -117,6 +118,19 @@ def target_coverage(municipal: DataFrame, state: DataFrame, national: DataFrame)
     )
 
 
+def latest_targets(municipal_targets: DataFrame, year: int) -> DataFrame:
+    """(id_municipio, ID_Rede, meta_<year>): the target for `year` in the newest table rows of a place; null where these disagree."""
+    column = target_year_columns(municipal_targets).get(year)
+    target = F.col(column) if column else F.lit(None).cast("double")
+    return (
+        municipal_targets.where(F.col("id_municipio").isNotNull() & F.col("ID_Rede").isNotNull() & F.col("ano").isNotNull())
+        .groupBy("id_municipio", "ID_Rede", "ano")
+        .agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))
+        .groupBy("id_municipio", "ID_Rede")
+        .agg(F.max_by("target", "ano").alias(f"meta_{year}"))
+    )
+
+
 def project_to_year(fact_municipal: DataFrame, municipal_targets: DataFrame, year: int = 2030) -> DataFrame:
     """Straight-line projection of each municipality-network rate to `year`.
 
@@ -148,15 +162,7 @@ def project_to_year(fact_municipal: DataFrame, municipal_targets: DataFrame, yea
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
         (F.col("my") + slope * (F.lit(float(year)) - F.col("mx"))).alias(f"projected_{year}"),
     )
-    column = target_year_columns(municipal_targets).get(year)
-    target = F.col(column) if column else F.lit(None).cast("double")
-    latest = (
-        municipal_targets.where(F.col("id_municipio").isNotNull() & F.col("ID_Rede").isNotNull() & F.col("ano").isNotNull())
-        .groupBy("id_municipio", "ID_Rede", "ano")
-        .agg(F.when(F.min(target) == F.max(target), F.min(target)).alias("target"))  # null where rows disagree
-        .groupBy("id_municipio", "ID_Rede")
-        .agg(F.max_by("target", "ano").alias(f"meta_{year}"))
-    )
+    latest = latest_targets(municipal_targets, year)
     out = fitted.join(latest, ["id_municipio", "ID_Rede"], "left")
     return out.withColumn("at_risk", F.col(f"projected_{year}") < F.col(f"meta_{year}"))
 
@@ -360,23 +366,17 @@ def orphan_codes(student_input: DataFrame, municipios: DataFrame) -> DataFrame:
 def key_overlap(events: DataFrame, batch: DataFrame, key: str = "id_aluno") -> DataFrame:
     """Parsable events, those whose id also appears in the batch table, and the distinct such ids.
 
-    Ids are compared after stripping; null or empty ids never match.  The batch
-    ids are reduced to distinct values before the left join that marks matches, which Spark plans
-    as a shuffle join when the batch side is large.
+    Ids are compared after stripping; null or empty ids never match.  Events are
+    few beside batch rows, so their counted ids are stored first: a semi-join of known
+    size then drops the batch rows without an event before any of them moves.
     """
-    ids = events.select(strip(F.col(key)).alias("k"))
-    batch_ids = (
-        batch.select(strip(F.col(key)).alias("k"))
-        .where(F.col("k").isNotNull() & (F.col("k") != ""))
-        .distinct()
-        .withColumn("hit", F.lit(True))
-    )
-    marked = ids.join(batch_ids, "k", "left")
-    hit = F.coalesce(F.col("hit"), F.lit(False))
-    return marked.agg(
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count_if(hit).cast("bigint").alias("overlapping_events"),
-        F.count_distinct(F.when(hit, F.col("k"))).cast("bigint").alias("overlapping_ids"),
+    counted = stored(events.groupBy(strip(F.col(key)).alias("k")).agg(F.count("*").alias("events")), "event-ids")
+    known = counted.where("k != ''").select("k")
+    found = batch.select(strip(F.col(key)).alias("k")).join(known, "k", "left_semi").distinct().withColumn("hit", F.lit(True))
+    return counted.join(found, "k", "left").agg(
+        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.sum(F.when(F.col("hit"), F.col("events"))), F.lit(0)).cast("bigint").alias("overlapping_events"),
+        F.count("hit").cast("bigint").alias("overlapping_ids"),
     )
 
 

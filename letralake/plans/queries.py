@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from letralake.functions.events import EVENT_FIELDS
 from letralake.functions.text import strip
-from letralake.operators import analysis, profile
+from letralake.operators import analysis, profile, progress
 from letralake.operators.clean import classify_by_cutoff as add_cutoff_flag
 from letralake.operators.clean import drop_duplicate_rows as dedupe
 from letralake.operators.clean import filter_complete_keys as keep_complete
@@ -298,6 +298,28 @@ def score_inequality_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.score_inequality(analysis.kept_by_fact_rules(_model(spark, folder).silver))
 
 
+def significant_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a state's literacy rate changed between assessments by more than chance."""
+    m = _model(spark, folder)
+    return progress.significant_changes(analysis.kept_by_fact_rules(m.silver), m.codes)
+
+
+def explain_state_rate_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a state's change is its municipalities' own progress, and how much a shift of students between them."""
+    return progress.explain_changes(_model(spark, folder).counts)
+
+
+def children_short_of_target(spark: SparkSession, folder: str) -> DataFrame:
+    """How many children each municipality lacks to meet its target, and where in the state most of them are."""
+    m = _model(spark, folder)
+    return progress.missing_children(m.facts.municipal, m.counts.select("id_municipio", "UF").distinct())
+
+
+def backtest_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """How far straight-line projections would have missed the rates of past years."""
+    return progress.backtest_projection(_model(spark, folder).rates.municipal)
+
+
 def network_total_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Results for the totals over several networks that targets are set for, at all three grains."""
     m = _model(spark, folder)
@@ -578,6 +600,21 @@ def profile_layer(spark: SparkSession, folder: str) -> DataFrame:
     return profile_folder(spark, folder, tables=PROJECT_TABLES)
 
 
+def profile_growing_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact column statistics of Bronze students after a new delivery, counting only the years it changed.
+
+    The profile kept from the delivery before, without the newest year, is brought up to date.
+    """
+    from letralake.plans.layers import refresh_profile
+
+    lake, students = _lake(spark, "profile_growing_bronze"), read_table(spark, folder, "alunos")
+    newest = students.agg(F.max("ano")).first()[0]
+    for delivery in [students.where(F.col("ano").isNull() | (F.col("ano") < F.lit(newest))), students]:
+        lake.write(delivery, BRONZE, "alunos", by_year=True)
+        found = refresh_profile(lake, "alunos")
+    return found
+
+
 def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     parts = [profile.approx_distinct(read_table(spark, folder, n), n) for n in ["alunos", "eventos_alunos"]]
     return profile.union_all(parts)

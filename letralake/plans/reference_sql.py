@@ -363,6 +363,72 @@ SELECT f.id_municipio, f.ID_Rede, f.years, f.slope, f.my - f.slope * f.mx AS int
        (f.my + f.slope * (2030 - f.mx)) < l.meta_2030 AS at_risk
 FROM fit f LEFT JOIN latest l USING (id_municipio, ID_Rede)"""
 
+SIGNIFICANT_CHANGES_SQL = f"""WITH {FACTS_CTE},
+v AS (
+  SELECT ano, UF, id_municipio, id_escola, peso_aluno AS w,
+         CASE WHEN alfabetizado = (SELECT literate FROM labels) THEN 100.0 ELSE 0.0 END AS v
+  FROM kept WHERE alfabetizado IS NOT NULL AND isfinite(peso_aluno) AND peso_aluno > 0
+),
+r AS (SELECT ano, UF, sum(w) AS total, sum(w * v) / sum(w) AS rate FROM v GROUP BY ano, UF),
+d AS (
+  SELECT v.ano, v.UF, r.rate, sum(w * (v - r.rate)) / any_value(r.total) AS d
+  FROM v JOIN r ON v.ano = r.ano AND v.UF = r.UF GROUP BY v.ano, v.UF, r.rate, id_municipio, id_escola
+),
+e AS (
+  SELECT ano, UF, rate, count(*)::BIGINT AS schools,
+         CASE WHEN count(*) > 1 THEN sqrt(count(*) / (count(*) - 1) * sum(d * d)) END AS err
+  FROM d GROUP BY ano, UF, rate
+),
+c AS (
+  SELECT *, lag(ano) OVER w AS previous_ano, round_even(rate - lag(rate) OVER w, 4) AS change,
+         round_even(sqrt(err * err + lag(err) OVER w * lag(err) OVER w), 4) AS change_error
+  FROM e WINDOW w AS (PARTITION BY UF ORDER BY ano)
+)
+SELECT ano, UF, schools, round_even(rate, 4) AS rate, round_even(err, 4) AS std_error, previous_ano, change, change_error,
+       abs(change) > 1.96 * change_error AS significant
+FROM c"""
+
+EXPLAINED_CHANGES_SQL = f"""WITH {FACTS_CTE},
+p AS (SELECT ano, UF, id_municipio, ID_Rede, alunos_avaliados AS n, alunos_alfabetizados AS k FROM fact_municipal_uf WHERE alunos_avaliados > 0),
+s AS (
+  SELECT ano, UF, sum(n) AS n, 100.0 * sum(k) / sum(n) AS rate, lag(ano) OVER (PARTITION BY UF ORDER BY ano) AS previous_ano
+  FROM p GROUP BY ano, UF
+),
+g AS (
+  SELECT s.ano, s.UF, count(*)::BIGINT AS pairs,
+         sum((b.n / s.n + a.n / o.n) / 2 * (100.0 * b.k / b.n - 100.0 * a.k / a.n)) AS progress
+  FROM s JOIN s o ON o.UF = s.UF AND o.ano = s.previous_ano
+  JOIN p b ON b.ano = s.ano AND b.UF = s.UF
+  JOIN p a ON a.ano = o.ano AND a.id_municipio = b.id_municipio AND a.ID_Rede = b.ID_Rede
+  GROUP BY s.ano, s.UF
+)
+SELECT s.ano, s.UF, s.previous_ano, round_even(s.rate, 4) AS taxa_alfabetizacao, round_even(s.rate - o.rate, 4) AS change,
+       coalesce(g.pairs, 0) AS pairs, round_even(coalesce(g.progress, 0), 4) AS progress,
+       round_even(s.rate - o.rate - coalesce(g.progress, 0), 4) AS composition
+FROM s JOIN s o ON o.UF = s.UF AND o.ano = s.previous_ano LEFT JOIN g ON g.ano = s.ano AND g.UF = s.UF"""
+
+MISSING_CHILDREN_SQL = f"""WITH {FACTS_CTE},
+short AS (
+  SELECT *, (SELECT min(more) FROM (SELECT unnest(range(0, 2 * alunos_avaliados + 2)) AS more)
+             WHERE {_pct('alunos_alfabetizados + more', 'alunos_avaliados')} >= meta) AS missing_children
+  FROM fact_municipal_uf WHERE taxa_alfabetizacao < meta
+)
+SELECT ano, UF, CAST(row_number() OVER w AS INTEGER) AS rank, id_municipio, ID_Rede, alunos_avaliados, alunos_alfabetizados, meta, missing_children,
+       {_pct('sum(missing_children) OVER w', 'sum(missing_children) OVER (PARTITION BY ano, UF)')} AS cumulative_share
+FROM short WINDOW w AS (PARTITION BY ano, UF ORDER BY missing_children DESC, id_municipio, ID_Rede ROWS UNBOUNDED PRECEDING)"""
+
+BACKTEST_SQL = f"""WITH {FACTS_CTE},
+cases AS (
+  SELECT c.ano, c.ID_Rede, c.taxa_alfabetizacao AS rate, arg_max(e.taxa_alfabetizacao, e.ano) AS latest,
+         regr_intercept(e.taxa_alfabetizacao, e.ano - 2020) + regr_slope(e.taxa_alfabetizacao, e.ano - 2020) * (c.ano - 2020) AS line
+  FROM rates_municipal c JOIN rates_municipal e ON e.id_municipio = c.id_municipio AND e.ID_Rede = c.ID_Rede AND e.ano < c.ano
+  WHERE c.taxa_alfabetizacao IS NOT NULL AND e.taxa_alfabetizacao IS NOT NULL
+  GROUP BY c.ano, c.ID_Rede, c.id_municipio, c.taxa_alfabetizacao HAVING count(*) >= 2
+)
+SELECT ano, ID_Rede, count(*)::BIGINT AS cases, round_even(avg(abs(line - rate)), 4) AS line_error,
+       round_even(avg(line - rate), 4) AS line_bias, round_even(avg(abs(latest - rate)), 4) AS last_rate_error
+FROM cases GROUP BY ano, ID_Rede"""
+
 # --------------------------------------------------------------------------- operators over raw tables
 
 KEY_OVERLAP_SQL = f"""WITH {PARSED_EVENTS_CTE},

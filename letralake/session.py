@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -52,3 +52,10 @@ def shared_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, empty lakehouse root for one run of job `name` in the shared folder."""
     return f"{shared_dir(spark)}/letralake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back, so that Spark knows its real size when it picks joins."""
+    path = workspace(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
