@@ -32,7 +32,7 @@ LIFT = 20.0
 STEMS = (4, 5, 6, 8)
 STEPS = 25
 # Bytes of text that are judged at once.
-TEXT_AT_ONCE = 1 << 21
+TEXT_AT_ONCE = 1 << 19
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
