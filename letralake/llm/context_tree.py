@@ -8,8 +8,9 @@ Every context that training saw LEAST_SEEN times or more has its own node,
 however large the corpus is; rarer ones of the same parent are pooled.  The tree
 stays in Spark: the contexts that share their last BRANCH bytes are a branch,
 whose nodes one task builds, and only the levels above, whose size the alphabet
-bounds, are sent to all.  Each distinct byte string is scored once in its branch
-and goes back to the texts that hold it.
+bounds, are sent to all.  The counts of a byte string are summed before that, so a
+branch holds each string once, however many texts have it.  Its score then goes
+back to the parts of the corpus that hold it.
 """
 
 from __future__ import annotations
@@ -27,15 +28,15 @@ from letralake.llm.hashing import lower_ascii, prefix_table, span_ids, word_span
 from letralake.llm.tables import stored, sweep_groups
 
 # Bytes of context, those that a branch shares, and how often a context must be seen.
-DEPTH, BRANCH, LEAST_SEEN = 4, 3, 2
+DEPTH, BRANCH, LEAST_SEEN = 5, 3, 2
 # Words with at least this share of all tokens are looked up in memory, the others by a join.
 WORD_SHARE = 2e-7
 # The token after the last word of a text.
 END = -1
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 # Texts that look up their strings together, and strings whose branches are built together.
 _PART_BYTES = 16_000_000
-_BLOCK_ROWS = 1_000_000
+_BLOCK_ROWS = 250_000
 
 
 def byte_strings(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -267,22 +268,38 @@ def _learn_top(strings: DataFrame) -> ContextTree:
 
 def _score_strings(strings: DataFrame) -> DataFrame:
     """(part, keys, logs): the strings of each part with their log10 probabilities, packed as 64-bit and 32-bit numbers."""
-    top = strings.sparkSession.sparkContext.broadcast(_learn_top(strings))
+    summed = stored(strings.groupBy("key").agg(F.sum("n").alias("n")), "string-counts")
+    top = strings.sparkSession.sparkContext.broadcast(_learn_top(summed))
 
     def score(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        part, key, n = (table.column(c).to_numpy() for c in ("part", "key", "n"))
-        distinct, back = np.unique(key, return_inverse=True)
-        counts = np.bincount(back, n).astype(np.int64)
+        key, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
+        order = np.argsort(key)
+        key, counts = key[order], counts[order]
         seen = counts > 0
-        logs = top.value.with_branches(_branches(distinct[seen], counts[seen])).log10(distinct).astype(np.float32)[back]
-        order = np.lexsort((key, part))
+        logs = top.value.with_branches(_branches(key[seen], counts[seen])).log10(key)
+        yield from pa.table({"key": key, "log": logs.astype(np.float32)}).to_batches(200_000)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(len(x) for x in held) >= _BLOCK_ROWS:
+                yield packed(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield packed(pa.Table.from_batches(held))
+
+    def packed(table: pa.Table) -> pa.RecordBatch:
+        part, key, logs = (table.column(c).to_numpy() for c in ("part", "key", "log"))
+        order = np.argsort(part, kind="stable")
         part, key, logs = part[order], key[order], logs[order]
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
         spans = list(zip(edges[:-1], edges[1:], strict=True))
-        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (key, logs)]
-        yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), *packed], ["part", "keys", "logs"])
+        columns = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (key, logs)]
+        return pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), *columns], ["part", "keys", "logs"])
 
-    return _by_branch(strings.select("part", "key", "n"), score, "part long, keys binary, logs binary")
+    scored = _by_branch(summed, score, "key long, log float")
+    return strings.select("part", "key").join(scored, "key").select("part", "key", "log").mapInArrow(pack, "part long, keys binary, logs binary")
 
 
 def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
