@@ -2,7 +2,9 @@
 
 The halves of a vector are quantised separately, so `codewords` centres for each
 half make codewords ** 2 cells.  A query visits cells in order of the summed
-distance of its halves, and the entries found are ranked by exact cosine.
+distance of its halves, and the entries found are ranked by exact cosine.  It does so in
+rounds of ten times as many entries each: later cells return only what beats
+the answers so far, so the number of candidates hardly grows with the table.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from letralake.llm.tables import stored, sweep_groups
 from letralake.llm.vectors import fit_centres, matrix, usable
 
 MOST_CODEWORDS = 128
+# Entries of a cell on average, and those that a query sees in its first round.
+CELL_ENTRIES, FIRST_ENTRIES = 200, 1_000
 # Entries that a task compares at once with the queries of their cell.
 GROUP_ROWS = 20_000
 
@@ -52,9 +56,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share:
     """
     columns = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")]
     entries = stored(usable(vectors.select(*columns).where("vec_id is not null"), "embedding"), "index-vectors")
-    asked = usable(queries.select(*columns).where("vec_id is not null"), "embedding")
+    asked = stored(usable(queries.select(*columns).where("vec_id is not null"), "embedding"), "asked-vectors")
     total = entries.count()
-    number = min(MOST_CODEWORDS, max(1, round(math.sqrt(total / 200))))
+    number = min(MOST_CODEWORDS, max(1, round(math.sqrt(total / CELL_ENTRIES))))
     middle = F.ceil(F.size("unit") / 2).cast("int")
     halves = [F.slice("unit", F.lit(1), middle), F.slice("unit", middle + 1, F.size("unit") - middle)]
     centres = [fit_centres(entries, half, number, "euclidean") for half in halves]
@@ -76,31 +80,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share:
             units = matrix(batch.column(2)) if len(batch) else np.zeros((0, 0))
             for at in range(len(batch)):
                 first, second = (_distances(part, own)[0] for part, own in zip((units[at : at + 1, :split], units[at : at + 1, split:]), centres, strict=True))
-                cells, parts, seen = [], [], 0
+                cells, parts, turns, seen, turn = [], [], [], 0, 0
                 for a, b in cells_by_distance(first, second):
                     if rows := held.get(a * width + b, 0):
+                        while seen >= FIRST_ENTRIES * 10**turn:
+                            turn += 1
                         blocks = math.ceil(rows / GROUP_ROWS)
                         cells += [a * width + b] * blocks
                         parts += range(blocks)
+                        turns += [turn] * blocks
                         seen += rows
                     if seen >= share * total and seen > neighbours:
                         break
-                same = pa.array([at] * len(cells), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells, pa.int64()), pa.array(parts, pa.int32()), *batch.take(same).columns[:2], pa.array([True] * len(cells))],
-                    ["cell", "part", "vec_id", "embedding", "is_query"],
-                )
-
-    schema = "cell long, part int, vec_id long, embedding array<double>, is_query boolean"
-    visits = asked.select("vec_id", "embedding", "unit").mapInArrow(visit, schema)
+                columns = [pa.array(turns, pa.int32()), pa.array(cells, pa.int64()), pa.array(parts, pa.int32()), batch.column(0).take(pa.array([at] * len(cells), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["turn", "cell", "part", "vec_id"])
+
+    visits = stored(asked.select("vec_id", "embedding", "unit").mapInArrow(visit, "turn int, cell long, part int, vec_id long"), "cell-visits")
     # A cell with many entries is split; each part gets all queries of the cell.
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     kept = placed.join(parts, "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "embedding", F.lit(False).alias("is_query")
+        "cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "embedding", F.lit(None).cast("double").alias("beat")
     )
 
     def rank(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        asks = group.column("is_query").to_numpy()
+        beat = group.column("beat").to_numpy()
+        asks = ~np.isnan(beat)
         ids, rows = group.column("vec_id").to_numpy(), matrix(group.column("embedding"))
         norms = np.sqrt((rows * rows).sum(axis=1))
         found, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
@@ -113,7 +117,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share:
             scores[ids[part][:, None] == ids[found][None]] = -np.inf
             most = min(neighbours, len(found))
             limits = np.partition(scores, len(found) - most, axis=1)[:, len(found) - most]
-            for query, own, limit in zip(part, scores, limits, strict=True):
+            for query, own, limit in zip(part, scores, np.maximum(limits, beat[part]), strict=True):
                 close = found[own >= max(limit - 1e-12, -2)]
                 exact = (rows[close] * rows[query]).sum(axis=1) / (norms[close] * norms[query])
                 best = np.lexsort((ids[close], -exact))[:neighbours]
@@ -121,6 +125,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, share:
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
-    found = sweep_groups(kept.unionByName(visits), ["cell", "part"], rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    best = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    for turn in range(1 + (visits.agg(F.max("turn")).first()[0] or 0)):
+        # A query with all its answers has only use for better ones.
+        beat = best.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"), F.col("score").alias("beat"))
+        asking = visits.where(F.col("turn") == turn).join(asked.select("vec_id", "embedding"), "vec_id").join(beat, "vec_id", "left")
+        asking = asking.select("cell", "part", "vec_id", "embedding", F.coalesce("beat", F.lit(-2.0)).alias("beat"))
+        found = sweep_groups(kept.unionByName(asking), ["cell", "part"], rank, "query_id long, vec_id long, score double")
+        ranked = best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(order))
+        best = stored(ranked.where(F.col("rank") <= neighbours), "best-answers")
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -255,6 +255,9 @@ def _vectors() -> dict[int, list | None]:
 def test_vector_links_and_search_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 40)
     monkeypatch.setattr(embedding_dedup, "GROUP_ROWS", 60)
+    monkeypatch.setattr(embedding_dedup, "BORDER_ERRORS", 4.0)  # exact at 16 dimensions
+    monkeypatch.setattr(vector_search, "CELL_ENTRIES", 8)
+    monkeypatch.setattr(vector_search, "FIRST_ENTRIES", 20)
     vectors = _vectors()
     frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
     sound = [n for n, v in vectors.items() if n < 402]
