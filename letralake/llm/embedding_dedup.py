@@ -16,15 +16,22 @@ from letralake.llm.vectors import fit_centres, matrix, usable
 # Vectors for each cell on average, the most cells, and the most vectors that a task compares at once.
 CELL_ROWS, MOST_CELLS, GROUP_ROWS = 4_000, 4_096, 8_000
 
+# How far across a border two near vectors are expected to lie at most, in standard deviations.
+BORDER_ERRORS = 3.0
+
 
 def _with_cells(members: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
     """One row per member and cell it is compared in: its nearest cell, and any whose border is close.
 
     Of two vectors with cosine `least` or more in different cells, one lies
     within half their distance of the border between the cells, so it visits
-    the cell of the other.
+    the cell of the other.  In many dimensions that is far more than it takes: the
+    way from one to the other hardly ever points straight across a border, and what
+    it covers in a given direction has a standard deviation of their distance by the
+    root of the dimensions.  BORDER_ERRORS of these are enough.
     """
-    reach = math.sqrt(max(0.0, 2 - 2 * least)) / 2 + 1e-9
+    distance = math.sqrt(max(0.0, 2 - 2 * least))
+    reach = distance * min(0.5, BORDER_ERRORS / 2 / math.sqrt(max(1, centres.shape[1]))) + 1e-9
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) < 512 else None
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
