@@ -80,12 +80,20 @@ def cut_repeats(text: bytes, owned: np.ndarray, least_bytes: int) -> tuple[bytes
     return b"".join([*kept, text[at:]]), spans
 
 
+def _spare(name: str, taken: list[str]) -> str:
+    """`name`, with underscores at its end while `taken` has it."""
+    while name.lower() in {other.lower() for other in taken}:
+        name += "_"
+    return name
+
+
 def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> DataFrame:
     """`documents` with repeated passages cut from `text`, and `removed`, their spans in UTF-8 bytes.
 
     A passage of `least_bytes` or more goes if it stands as a whole in a document
     with a smaller `doc_id`, or earlier in the same one; the words at its edges,
-    up to the next chunk, stay.  All other columns pass through.  Null
+    up to the next chunk, stay.  All other columns pass through; if one is called
+    `removed`, the spans, always the last column, get underscores added to their name.  Null
     texts stay null and short or empty ones stay as they are, as do rows with a
     null doc_id.  Rows that share a doc_id are versions of one document and
     don't count as earlier than one another.
@@ -105,10 +113,11 @@ def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> D
 
     filled = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= max(least_bytes, 1)))
     digests = filled.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(digest, "digest long, doc_id long")
-    owners = digests.groupBy("digest").agg(F.min("doc_id").alias("owner"))
-    owned = owners.groupBy("owner").agg(F.collect_list("digest").alias("owned"))
-
     names = documents.columns
+    owner, owned_name, spans_name = (_spare(name, names) for name in ("owner", "owned", "removed"))
+    owners = digests.groupBy("digest").agg(F.min("doc_id").alias(owner))
+    owned = owners.groupBy(owner).agg(F.collect_list("digest").alias(owned_name))
+
     at = names.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +135,9 @@ def without_repeated_passages(documents: DataFrame, least_bytes: int = 128) -> D
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             columns = [*batch.columns[: len(names)], pa.array(spans, kind)]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, [*names, "removed"])
+            yield pa.RecordBatch.from_arrays(columns, [*names, spans_name])
 
-    joined = documents.join(owned, F.col("doc_id") == F.col("owner"), "left")
-    spans_field = StructType.fromDDL("removed array<struct<start: bigint, end: bigint>>")
+    joined = documents.join(owned, F.col("doc_id") == F.col(owner), "left")
+    spans_field = StructType.fromDDL(f"{spans_name} array<struct<start: bigint, end: bigint>>")
     schema = StructType([*documents.schema.fields, *spans_field.fields])
-    return joined.select(*[documents[c] for c in names], "owned", F.col("doc_id").isNotNull()).mapInArrow(rewrite, schema)
+    return joined.select(*[documents[c] for c in names], owned_name, F.col("doc_id").isNotNull()).mapInArrow(rewrite, schema)

@@ -96,8 +96,9 @@ def mix_sources(
     last = blocks.where("before <= rest and rest < before + words").select("source", F.col("block").alias("cut"), (F.col("rest") - F.col("before")).alias("room"))
 
     # The last block gives whole records, in random order, as long as each brings it closer to the target.
+    # Empty ones can't, so it holds at most one record for each word of a block.
     cut = with_block(slim, quotas).join(last.withColumnRenamed("source", "cut_source"), F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut")))
-    cut = cut.groupBy("source", "cut", "room", "mark").agg(F.sum("size").alias("size"))
+    cut = cut.groupBy("source", "cut", "room", "mark").agg(F.sum("size").alias("size")).where("size > 0")
     cut = cut.groupBy("source", "cut", "room").agg(F.sort_array(F.collect_list(F.struct("mark", "size"))).alias("marks"))
     start = F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("chosen"))
     fill = F.aggregate(

@@ -31,14 +31,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents without any other text go."""
     cut = chunk_dedup.without_repeated_passages(docs)
-    left = (F.size("removed") == 0) | (F.length(F.trim("text")) > 0)
+    spans = cut.columns[-1]
+    left = (F.size(spans) == 0) | (F.length(F.trim("text")) > 0)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cut.where(left).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mix the sources by weight to the size of the corpus, each document once or twice or not at all."""
+    """Mix the sources by weight to one and a half times the size of the corpus, each document once or twice or not at all."""
     mixed = mixing.mix_sources(docs, F.col("source"), word_count(), F.col("doc_id"), SOURCE_WEIGHTS, volume=1.5, passes=2)
     return mixing.draw_mix(mixed)
 

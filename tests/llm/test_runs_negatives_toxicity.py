@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from letralake.llm import hard_negatives, periodic_runs, queries, toxicity
+from letralake.llm import chunk_dedup, hard_negatives, mixing, periodic_runs, queries, stages, toxicity
 
 
 def _all_runs(words, least_words, least_repeats):
@@ -120,3 +120,22 @@ def test_toxicity_of_odd_rows(spark):
     unlabelled = toxicity.score_toxicity(documents, labels.limit(0), F.lit(True))
     assert {row["score"] for row in unlabelled.collect()} == {0.5}
     assert toxicity.score_toxicity(documents.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_passages_are_cut_whatever_other_columns_are_called(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, passage, "a", 1, True), (2, f"before {passage} after it", "b", 2, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, owner string, owned int, removed boolean")
+    cut = chunk_dedup.without_repeated_passages(documents)
+    assert cut.columns == [*documents.columns, "removed_"]
+    found = sorted(tuple(row) for row in cut.collect())
+    assert found[0][:5] == rows[0] and found[1][2:5] == ("b", 2, False) and len(found[1][1]) < 100
+    assert stages.cut_repeated_passages(spark, documents, "").columns == documents.columns
+
+
+def test_mixing_many_empty_records_takes_little_time(spark):
+    rows = spark.range(400_000).select("id", F.lit("a").alias("source"), F.when(F.col("id") % 10 == 0, 3).otherwise(0).alias("size"))
+    rows = rows.unionByName(spark.range(400_000, 410_000).select("id", F.lit("b").alias("source"), F.lit(5).alias("size")))
+    mixed = mixing.mix_sources(rows, F.col("source"), F.col("size"), F.col("id"), (5, 2), volume=0.5)
+    taken = mixed.groupBy("record.source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(row["taken"] - row["target"]) <= 5 for row in taken)
