@@ -1,8 +1,16 @@
 """Near-duplicate documents by word shingles.
 
-Each document is posted under the value of every coordinate of its signature.
-Within a posting list, collisions over the whole signature are counted and only
-the pairs above a match threshold that join its documents are retained.  The
+A document's signature has one min-hash for each coordinate, and an inverted
+index lists the documents of every (coordinate, value) pair.  Pairs of documents
+that collide in enough coordinates are found by merging only some of the lists:
+
+* Prefix: two signatures that collide `least` times also do so outside the
+  `least` - 1 commonest values of either one, so a document is posted under its
+  rarest values only, and not at all if too few of its values recur.
+* Skipping: lists of the same documents are merged once, and documents that a
+  list has already linked are not compared with each other again.
+
+Within a merged list, collisions are counted over the whole signature.  The
 groups found that way are then confirmed on the full shingle sets.
 """
 
@@ -18,20 +26,20 @@ from pyspark.sql import functions as F
 from letralake.llm.hashing import scramble, shingle_ids
 from letralake.llm.tables import components, meeting_blocks, stored, sweep_groups
 
-# Min-hashes of a signature, and how many of them make one coordinate.  Two sets
-# with similarity s share a coordinate with probability s ** 3, so at 0.8 they
-# miss all 16 once in 100,000 pairs.
-MIN_HASHES, HASHES_A_COORDINATE = 64, 3
-COORDINATES = 16
+# Min-hashes of a signature.
+COORDINATES = 64
 # Documents of one posting list, or of one group to confirm, that a task compares at once.
 LIST_ROWS, GROUP_ROWS = 16_000, 4_000
+# Text in a group to confirm that weighs as much as a document, so that groups stay small in bytes too.
+BYTES_A_ROW = 16_000
 
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_NUMBERS = np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least hash of the shingles under each seed."""
-    least = np.full(MIN_HASHES, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         hashed = shingles[start : start + 4096] * _SEEDS[:, None]
         np.minimum(least, (hashed ^ (hashed >> np.uint64(31))).min(axis=1), out=least)
@@ -49,11 +57,7 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
                 whole = int(scramble(np.bitwise_xor.reduce(scramble(shingles * np.uint64(3)), keepdims=True))[0]) if len(shingles) else 0
                 sets.append(whole - (1 << 63))
                 marks.append((least >> np.uint64(32)).astype(np.uint8).tobytes())
-                used = least[: COORDINATES * HASHES_A_COORDINATE].reshape(COORDINATES, -1)
-                mixed = np.arange(COORDINATES, dtype=np.uint64)
-                for part in range(HASHES_A_COORDINATE):
-                    mixed = scramble(mixed * np.uint64(0x9E3779B97F4A7C15) + used[:, part])
-                coordinates.append(mixed.view(np.int64))
+                coordinates.append(scramble(least + _NUMBERS).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(marks, pa.binary()), pa.array(coordinates, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "marks", "coordinates"],
@@ -63,24 +67,46 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(sign, schema)
 
 
-def retained_pairs(marks: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """Pairs that join all rows connected by `least` collisions or more, closest first.
+def least_collisions(similarity_percent: int) -> int:
+    """Collisions that sets of this similarity have but for one pair in some 100,000: 4.5 standard deviations below the mean."""
+    share = similarity_percent / 100
+    return max(1, int(COORDINATES * share - 4.5 * (COORDINATES * share * (1 - share)) ** 0.5))
+
 
-    Grows a tree from one row: the next row is always the one with most
-    collisions with any row in the tree.  Links n rows with n - 1 pairs.
+def posted_lists(members: DataFrame, least: int) -> DataFrame:
+    """(member, lists) for members that may collide `least` times with another one.
+
+    `members` has `member` and its `coordinates`, one value for each coordinate.
+    A list is named by a digest of all its members, so values that the same
+    members share name one list.
     """
-    best = np.full(len(marks), -1, np.int16)
-    partner = np.zeros(len(marks), np.int64)
-    outside = np.ones(len(marks), bool)
-    at = 0
-    for _ in range(len(marks) - 1):
-        outside[at] = False
-        collisions = (marks == marks[at]).sum(axis=1, dtype=np.int16)
-        closer = outside & (collisions > best)
-        best[closer], partner[closer] = collisions[closer], at
-        at = int(np.argmax(np.where(outside, best, -2)))
-        if best[at] >= least:
-            yield at, int(partner[at])
+    values = members.select("member", F.explode("coordinates").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("member")).alias("list")).where("holders > 1")
+    found = values.join(shared, "value").groupBy("member").agg(F.sort_array(F.collect_list(F.struct("holders", "list"))).alias("found"))
+    rarest = F.slice("found", F.lit(1), F.size("found") - (least - 1))
+    return found.where(F.size("found") >= least).select("member", F.array_distinct(rarest["list"]).alias("lists"))
+
+
+def linked_pairs(marks: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (rows, row) that join all rows connected by `least` collisions or more.
+
+    `marks` has a byte for each coordinate.  Each row is linked once and then
+    compared only with rows that nothing has linked yet.
+    """
+    left, marks_left = np.arange(len(marks)), marks
+    reached: list[int] = []
+    while len(left):
+        if not reached:
+            reached.append(int(left[0]))
+            left, marks_left = left[1:], marks_left[1:]
+        at = reached.pop()
+        # Equal bytes are counted eight at a time: no byte of the sum exceeds 8, and the product adds them up in its top byte.
+        equal = (marks_left == marks[at]).view(np.uint64).sum(axis=1, dtype=np.uint64)
+        close = (equal * np.uint64(0x0101010101010101)) >> np.uint64(56) >= least
+        if close.any():
+            yield left[close], np.full(int(close.sum()), at)
+            reached.extend(left[close].tolist())
+            left, marks_left = left[~close], marks_left[~close]
 
 
 def _similar_sets(sets: list[np.ndarray], similarity_percent: int) -> Iterator[tuple[int, int]]:
@@ -130,24 +156,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity_percent: in
     members = stored(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("member"), F.min("marks").alias("marks"), F.min("coordinates").alias("coordinates")), "shingle-sets")
     copies = filled.join(members.select("set_id", "n_shingles", "member"), ["set_id", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("member").alias("b"))
 
-    posted = members.select(F.explode("coordinates").alias("coordinate"), "member", "marks")
-    expected = similarity_percent / 100 * MIN_HASHES
-    least = int(expected - 4.5 * (expected * (1 - similarity_percent / 100)) ** 0.5)
+    least = least_collisions(similarity_percent)
+    posted = stored(posted_lists(members, least).join(members.select("member", "marks"), "member"), "posted-lists")
+    posted = posted.select(F.explode("lists").alias("list"), "member", "marks")
 
     def match(group: pa.Table) -> Iterator[pa.RecordBatch]:
         ids = group.column("member").to_numpy()
-        if len(ids) == 2:
-            a, b = (np.frombuffer(x, np.uint8) for x in group.column("marks").to_pylist())
-            pairs = [(1, 0)] if (a == b).sum() >= least else []
-        else:
-            marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(len(ids), MIN_HASHES)
-            pairs = list(retained_pairs(marks, least))
-        if pairs:
-            left, right = np.array(pairs).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
+        marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+        for rows, row in linked_pairs(marks, least):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[row])], ["a", "b"])
 
-    lists = meeting_blocks(posted, "coordinate", LIST_ROWS, "long-lists")
-    candidates = components(sweep_groups(lists, ["coordinate", "block_a", "block_b"], match, "a long, b long"), "candidates")
+    lists = meeting_blocks(posted, "list", LIST_ROWS, "long-lists")
+    candidates = components(sweep_groups(lists, ["list", "block_a", "block_b"], match, "a long, b long"), "candidates")
 
     # All members of a candidate group bring their texts together once.
     grouped = candidates.select(F.col("id").alias("doc_id"), F.col("component").alias("candidate"))
@@ -161,7 +181,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity_percent: in
             left, right = np.array(pairs).T
             yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
 
-    blocks = meeting_blocks(texts, "candidate", GROUP_ROWS, "large-groups")
+    blocks = meeting_blocks(texts, "candidate", GROUP_ROWS, "large-groups", 1 + F.octet_length("text") / BYTES_A_ROW)
     confirmed = sweep_groups(blocks, ["candidate", "block_a", "block_b"], confirm, "a long, b long")
     found = components(confirmed.unionByName(copies), "near-duplicates")
     labelled = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")

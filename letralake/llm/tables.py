@@ -59,14 +59,16 @@ def sweep_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], It
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(sweep, schema)
 
 
-def meeting_blocks(rows: DataFrame, key: str, most: int, name: str) -> DataFrame:
+def meeting_blocks(rows: DataFrame, key: str, most: int, name: str, weight: Column | None = None) -> DataFrame:
     """Add `block_a` and `block_b`, so that groups of (key, block_a, block_b) stay small.
 
     A key with up to `most` rows is one group.  A larger one is cut into blocks
     of about that many rows, and every pair of blocks is a group, so any two
-    rows of a key still meet; `own_block` says which block a row is of.
+    rows of a key still meet; `own_block` says which block a row is of.  With a
+    `weight`, it is what rows weigh together that counts, not their number.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("rows_of_key")).where(F.col("rows_of_key") > most)
+    total = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.groupBy(key).agg(total.alias("rows_of_key")).where(F.col("rows_of_key") > most)
     large = stored(counts.select(key, F.ceil(F.col("rows_of_key") / most).cast("int").alias("blocks")), name)
     spread = rows.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     spread = spread.withColumn("own_block", F.pmod(F.xxhash64(F.lit(7), *[c for c in rows.columns if c != key]), F.col("blocks")).cast("int"))

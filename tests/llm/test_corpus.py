@@ -143,6 +143,31 @@ def test_shards_are_even_and_complete(documents, texts):
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
 
 
+def test_merging_few_lists_finds_all_signatures_that_collide_often(spark):
+    rng = np.random.default_rng(3)
+    # Families of signatures at every distance from their first member, beside values that half of all share.
+    base = rng.integers(0, 1 << 40, (12, minhash_dedup.COORDINATES))
+    base[:, :20] = np.where(rng.random((12, 20)) < 0.5, np.arange(20), base[:, :20])
+    drawn = np.repeat(base, 8, axis=0)
+    changed = rng.random(drawn.shape) < np.tile(np.linspace(0, 0.6, 8), 12)[:, None]
+    values = np.where(changed, rng.integers(0, 1 << 40, drawn.shape), drawn) * 64 + np.arange(minhash_dedup.COORDINATES)
+    least = 36
+    members = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "member long, coordinates array<long>")
+    lists = {r.member: set(r.lists) for r in minhash_dedup.posted_lists(members, least).collect()}
+    close = [(a, b) for a in range(len(values)) for b in range(a) if (values[a] == values[b]).sum() >= least]
+    assert len(close) > 50
+    assert all(lists[a] & lists[b] for a, b in close)
+
+    marks = (values % 251).astype(np.uint8)
+    collide = (marks[:, None] == marks[None]).sum(axis=2) >= least
+    group = list(range(len(marks)))
+    for rows, row in minhash_dedup.linked_pairs(marks, least):
+        for a, b in zip(rows.tolist(), row.tolist(), strict=True):
+            assert collide[a, b]
+            group = [group[b] if g == group[a] else g for g in group]
+    assert all(group[a] == group[b] for a, b in zip(*np.nonzero(collide), strict=True))
+
+
 def test_near_duplicates_match_all_pairs(documents, texts):
     found = {r.doc_id: r for r in minhash_dedup.near_duplicates(documents, words=3, similarity_percent=85).collect()}
     sets = {}
