@@ -161,7 +161,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Lengths are 1 to `capacity`.  Sequences have no gaps and hold no piece in
     part.  Repeated rows are pieces of their own; no pieces give no sequences.
+    Token ids (any binary columns) stay where they are while pieces are numbered
+    by length: most pieces of long documents have the same one.
     """
+    bulky = [name for name, kind in pieces.dtypes if kind == "binary"]
+    if bulky:
+        whole = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+        placed = pack_pieces(whole.drop(*bulky), capacity).select("_row", "sequence_id", "offset")
+        return whole.join(placed, "_row").drop("_row")
     pieces = stored(pieces, "token-pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, number in pieces.groupBy("length").count().collect():  # at most `capacity` rows
@@ -170,7 +177,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     names = ["length", "rank", "bins", "each", "sequence", "from"]
     runs = pieces.sparkSession.createDataFrame(pa.table({n: pa.array(c, pa.int64()) for n, c in zip(names, columns, strict=True)}))
 
-    ranked = numbered(pieces, "length", ["doc_id", "piece", "start"], "place")
+    ranked = numbered(pieces, "length", [c for c in pieces.columns if c != "length"], "place")
     # A few runs for each length, whatever the number of pieces.
     placed = ranked.join(F.broadcast(runs), (ranked["length"] == runs["length"]) & F.expr("place >= rank and place < rank + bins * each"))
     nth = F.col("place") - F.col("rank")
