@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letralake.llm.tables import stored
+from letralake.llm.tables import numbered, stored
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], volume: float, passes: float) -> DataFrame:
@@ -39,15 +39,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], volume: float,
 
 
 def _split_among_shards(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deal drawn blocks to shards 0 .. shards - 1 down a binary tree over the shards."""
-    dealt = blocks.withColumns({"low": F.lit(0), "high": F.lit(shards)})
+    """Deal drawn blocks to shards 0 .. shards - 1 down a binary tree over the shards.
+
+    Each node numbers its blocks in random order, in as many tasks as they need, and the first ones go left.
+    """
+    dealt = blocks.select("source", "block", "pass", F.lit(0).alias("low"), F.lit(shards).alias("high"))
     for level in range(math.ceil(math.log2(shards))):
-        node = Window.partitionBy("low", "high")
-        place = F.row_number().over(node.orderBy(F.xxhash64(F.lit(seed), F.lit(level), "source", "block", "pass"), "source", "block", "pass"))
+        dealt = stored(dealt.withColumn("mark", F.xxhash64(F.lit(seed), F.lit(level), "source", "block", "pass")), "mix-nodes")
+        nodes = dealt.groupBy("low").agg(F.count("*").alias("blocks"))
+        placed = numbered(dealt, "low", ["mark", "source", "block", "pass"], "place").join(F.broadcast(nodes), "low")  # a row for each node
         width = F.col("high") - F.col("low")
         middle = F.col("low") + F.floor(width / 2).cast("int")
-        goes_left = place <= F.round(F.count("*").over(node) * (middle - F.col("low")) / width)
-        dealt = dealt.withColumns({"low": F.when(goes_left, F.col("low")).otherwise(middle), "high": F.when(goes_left, middle).otherwise(F.col("high"))})
+        goes_left = F.col("place") < F.round(F.col("blocks") * (middle - F.col("low")) / width)
+        low, high = F.when(goes_left, F.col("low")).otherwise(middle), F.when(goes_left, middle).otherwise(F.col("high"))
+        dealt = placed.select("source", "block", "pass", low.alias("low"), high.alias("high"))
     return dealt.select("source", "block", "pass", F.col("low").alias("shard"))
 
 
