@@ -104,7 +104,41 @@ def _array(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy() if values.values is not None else np.zeros(0, np.int64)
 
 
-def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
+def first_owners(texts: DataFrame, length: int, runs_a_task: int) -> DataFrame:
+    """(gram, part, run, owner, is_mixed): the least `owner` of each run, and whether its q-gram has other runs.
+
+    The runs of a q-gram meet in one task.  A common line has a q-gram with as
+    many runs as texts around it, so q-grams that are seen with over
+    `runs_a_task` runs are dealt to several tasks, in parts.  They are seen by
+    having two runs or more in a batch, which also tells that they are mixed.
+    """
+
+    def distinct_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [(runs.ids, runs.grams) for runs in (Runs(text, length) for text in batch.column(1).to_pylist())]
+        owners = np.repeat(batch.column(0).to_numpy(), [len(ids) for ids, _ in found])
+        first, (run, gram), owners = _by_owner([np.concatenate(x) for x in zip(*found, strict=True)], owners)
+        return run[first], gram[first], owners[first]
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in distinct_runs(batch)], ["run", "gram", "owner"])
+
+    def mixed_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            grams, runs = np.unique(distinct_runs(batch)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x[runs > 1]) for x in (grams, runs)], ["gram", "runs"])
+
+    crowded = texts.mapInArrow(mixed_grams, "gram long, runs long").groupBy("gram").agg(F.ceil(F.sum("runs") / runs_a_task).alias("parts"))
+    crowded = stored(crowded.where("parts > 1"), "crowded-grams")
+    runs = texts.mapInArrow(runs_of, "run long, gram long, owner long").join(crowded, "gram", "left")
+    # The last bit of a run's id is always 0.
+    runs = runs.withColumn("part", F.coalesce(F.pmod(F.shiftright("run", 1), F.col("parts")), F.lit(0)))
+    runs = runs.repartition("gram", "part").groupBy("gram", "part", "run").agg(F.min("owner").alias("owner"), F.first("parts").alias("parts"))
+    is_mixed = F.col("parts").isNotNull() | (F.count("*").over(Window.partitionBy("gram", "part")) > 1)
+    return runs.select("gram", "part", "run", "owner", is_mixed.alias("is_mixed"))
+
+
+def without_repeated_strings(documents: DataFrame, length: int = 100, runs_a_task: int = 200_000) -> DataFrame:
     """(doc_id, n_bytes, kept, removed) for each row of `documents` (`doc_id` long, `text`).
 
     Every byte goes that is covered by a string of `length` bytes which also
@@ -116,20 +150,8 @@ def without_repeated_strings(documents: DataFrame, length: int = 100) -> DataFra
     """
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("owner"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(runs.ids, runs.grams) for runs in (Runs(text, length) for text in batch.column(1).to_pylist())]
-            owners = np.repeat(batch.column(0).to_numpy(), [len(ids) for ids, _ in found])
-            if len(owners):
-                keys = [np.concatenate(x) for x in zip(*found, strict=True)]
-                first, (run, gram), owners = _by_owner(keys, owners)
-                yield pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (run, gram, owners)], ["run", "gram", "owner"])
-
-    # The runs of a q-gram meet in one partition; equal ones are combined before that, batch by batch.
-    long_texts = texts.where(F.octet_length("text") >= length)
-    runs = long_texts.mapInArrow(runs_of, "run long, gram long, owner long").repartition("gram").groupBy("gram", "run").agg(F.min("owner").alias("owner"))
-    is_mixed = F.count("*").over(Window.partitionBy("gram")) > 1
-    runs = runs.select("owner", (F.col("run") + is_mixed.cast("int")).alias("run"))
+    runs = first_owners(texts.where(F.octet_length("text") >= length), length, runs_a_task)
+    runs = runs.select("owner", (F.col("run") + F.col("is_mixed").cast("int")).alias("run"))
     owned = stored(runs.groupBy("owner").agg(F.collect_list("run").alias("owned")), "owned-runs")
 
     # Used twice below; Spark shuffles the texts once.

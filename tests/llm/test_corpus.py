@@ -7,6 +7,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -189,8 +190,9 @@ def test_components_of_a_chain(spark):
     assert found == {n: 0 for n in range(1, 21)} | {95: 90, 100: 90}
 
 
-def test_repeated_strings_match_a_scan(documents, texts):
-    found = {r.doc_id: r for r in suffix_dedup.without_repeated_strings(documents, 100).collect()}
+@pytest.mark.parametrize("runs_a_task", [200_000, 2])
+def test_repeated_strings_match_a_scan(documents, texts, runs_a_task):
+    found = {r.doc_id: r for r in suffix_dedup.without_repeated_strings(documents, 100, runs_a_task).collect()}
     seen: set[bytes] = set()
     for n in sorted(texts):
         data = (texts[n] or "").encode()
@@ -205,6 +207,17 @@ def test_repeated_strings_match_a_scan(documents, texts):
         assert sum(s.end - s.start for s in found[n].removed) == gone.sum() and found[n].n_bytes == len(data)
 
 
+def test_runs_around_a_common_line_are_dealt_to_several_tasks(spark):
+    rng = random.Random(12)
+    line = _prose(rng, 12)
+    rows = [(n, f"{_prose(rng, 20)} {line} {_prose(rng, 20)}".encode()) for n in range(400)]
+    texts = spark.createDataFrame(rows, "owner long, text binary").coalesce(2)
+    whole, dealt = (suffix_dedup.first_owners(texts, 100, most).collect() for most in (200_000, 50))
+    largest = [max(Counter((r.gram, r.part) for r in runs).values()) for runs in (whole, dealt)]
+    assert largest[0] >= 400 and largest[1] < 100
+    assert {(r.run, r.owner, r.is_mixed) for r in whole} == {(r.run, r.owner, r.is_mixed) for r in dealt}
+
+
 def test_versions_of_a_document_keep_their_strings(spark):
     """Two equal rows of one document, beside a later one that shares part of their text."""
     rng = random.Random(6)
