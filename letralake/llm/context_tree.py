@@ -121,6 +121,20 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
+def _chances(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The chance of a one after these counts, less 1 where a one is likelier.
+
+    So 32 bits hold both a very small chance and one very near to 1, which would
+    round to 1 and make a zero impossible.
+    """
+    return np.where(ones > zeros, -(zeros + 0.5), ones + 0.5) / (zeros + ones + 1)
+
+
+def _of_one(chances: np.ndarray) -> np.ndarray:
+    """The chance of a one in 64 bits, from a number of _chances()."""
+    return chances.astype(float) + (chances < 0)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the wanted values in sorted keys, and whether they are there."""
     if not len(keys):
@@ -152,7 +166,7 @@ class ContextTree:
         self.nodes, self.estimates, self.pooled, self.stops = [], [], [], []
         for depth in range(top + len(strings) - 1, top - 1, -1):
             nodes, zeros, ones = _bits_of(strings[depth - top], counts[depth - top])
-            estimates = (ones + 0.5) / (zeros + ones + 1)
+            estimates = _chances(zeros, ones)
             weighted = own = _log_kt(zeros, ones)
             pooled, stops = estimates, np.ones(len(nodes))
             if below is not None:
@@ -161,7 +175,7 @@ class ContextTree:
                 rest = [np.maximum(n - d, 0) for n, d in zip((zeros, ones), deeper, strict=True)]
                 weighted = np.logaddexp(own, split + _log_kt(*rest)) - np.log(2)
                 stops = np.exp(own - np.log(2) - weighted)
-                pooled = (rest[1] + 0.5) / (rest[0] + rest[1] + 1)
+                pooled = _chances(*rest)
             for levels, level in ((self.nodes, nodes), (self.estimates, estimates), (self.pooled, pooled), (self.stops, stops)):
                 levels.insert(0, level if level is nodes else level.astype(np.float32))
             if depth:
@@ -189,9 +203,9 @@ class ContextTree:
                     chance = np.full(len(strings), 0.5)
                     continue
                 if chance is None:
-                    chance = self.pooled[depth][places]
-                stop = self.stops[depth][places]
-                chance = np.where(found, stop * self.estimates[depth][places] + (1 - stop) * chance, 0.5)
+                    chance = _of_one(self.pooled[depth][places])
+                stop = self.stops[depth][places].astype(float)
+                chance = np.where(found, stop * _of_one(self.estimates[depth][places]) + (1 - stop) * chance, 0.5)
             total += np.log10(np.where(is_one, chance, 1 - chance))
         return total
 

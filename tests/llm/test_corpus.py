@@ -357,6 +357,15 @@ def test_language_model_is_a_distribution():
         assert (10 ** tree.log10(after)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_no_byte_is_impossible_after_a_large_corpus():
+    """However often one byte followed a context, the others keep a small chance."""
+    strings, counts = np.unique(context_tree.byte_strings([np.frombuffer(b"ab" * 50, np.uint8)])[0], return_counts=True)
+    tree = context_tree.ContextTree(*context_tree._levels(strings, counts * 10**7, range(context_tree.DEPTH + 1)))
+    scores = tree.log10((int.from_bytes(b"babab", "big") << 8) + np.arange(256))
+    assert np.isfinite(scores).all() and scores.min() > -20
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_text_scores(documents, texts):
     rows = {r.doc_id: r for r in context_tree.score_texts(documents, F.col("doc_id") % 5 != 0).collect()}
     tokens = {n: [*(text or "").translate({c: c + 32 for c in range(65, 91)}).split(), None] for n, text in texts.items()}
