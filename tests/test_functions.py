@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,19 @@ def test_whole_number_reads_text_codes(spark):
     assert got == [3, 3, 3, 2, None, None, None, None, 1000, None, None, 0, None, None, None, 900719925474099301]
 
 
+def test_plain_codes_are_read_quickly(spark):
+    """Digits need no test for an exponent, which takes many times as long."""
+
+    def seconds(text: str) -> float:
+        codes = spark.range(200_000, numPartitions=1).select(F.format_string(text, F.col("id") % 7).alias("s"))
+        started = time.perf_counter()
+        assert codes.where(whole_number("s") >= 0).count() == 200_000
+        return time.perf_counter() - started
+
+    seconds("%d"), seconds("%de0")  # the first run of each compiles its code
+    assert 3 * seconds("%d") < seconds("%de0")
+
+
 def test_round_half_even_matches_scaled_rint(spark):
     df = spark.createDataFrame([(1, 32), (23, 4000), (49, 4000), (2, 3), (1, 0)], "n long, d long")
     got = [r[0] for r in df.select(percentage("n", "d")).collect()]
