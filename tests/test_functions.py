@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pytest
@@ -54,6 +55,32 @@ def test_plain_codes_are_read_quickly(spark):
     assert 3 * seconds("%d") < seconds("%de0")
 
 
+def test_whole_number_reads_exponents_and_zeros(spark):
+    """An exponent may make up for decimals, or take away no more than zeros."""
+    cases = {"1.5e1": 15, "1.50e1": 15, "1.55e1": None, "100e-2": 1, "100.00e-2": 1, "150e-2": None, "0e-5": 0, "0.0e3": 0,
+             ".5e1": 5, "+2E+1": 20, "1e": None, ".": None, "3.": 3, ".0": 0, "1e99999999999": None, "1e40": None, "3.0000000000000000000001": None}
+    got = [r[0] for r in one_column(spark, list(cases), "s string").select(whole_number("s")).collect()]
+    assert got == list(cases.values())
+
+
+def test_four_codes_decode_in_code_that_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets a method of more than 8000 bytes, several times as slowly."""
+    row = spark.createDataFrame([("1", "0", "1", "2")], "a string, b string, c string, d string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        names = spark.range(5).select("id", F.col("id").cast("string").alias("name"))
+        for c in row.columns:
+            codes = F.broadcast(names.toDF(f"{c}_id", f"{c}_name"))
+            row = row.join(codes, whole_number(c) == F.col(f"{c}_id"), "left")
+        capsys.readouterr()
+        row.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_round_half_even_matches_scaled_rint(spark):
     df = spark.createDataFrame([(1, 32), (23, 4000), (49, 4000), (2, 3), (1, 0)], "n long, d long")
     got = [r[0] for r in df.select(percentage("n", "d")).collect()]
