@@ -19,6 +19,7 @@ from letralake.functions import (
     whole_number,
 )
 from letralake.operators.clean import ColumnNameCollision, standard_names
+from letralake.operators.literacy import parse_events
 
 
 def one_column(spark, values, ddl):
@@ -130,3 +131,11 @@ def test_standard_names_and_collisions():
     assert standard_names([" ID  Aluno ", "ID_tipo_rde", "Município"]) == ["id__aluno", "id_tipo_rde", "município"]
     with pytest.raises(ColumnNameCollision, match="a_b"):
         standard_names(["A b", "a_b"])
+
+
+def test_filters_on_parsed_events_do_not_parse_again(spark):
+    events = spark.createDataFrame([("a.json", '{"ano": 2024}'), ("b.json", "{")], "arquivo string, conteudo string")  # made up for the test
+    good = parse_events(events).where("not corrupt and ano = 2024")
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("jsonObjectKeys") == 1
+    assert [(row["arquivo"], row["ano"]) for row in good.collect()] == [("a.json", 2024)]
