@@ -216,6 +216,24 @@ def test_two_drains_with_own_checkpoints_keep_every_event(spark, tmp_path):
     assert sorted(row["id_aluno"] for row in landed.select("id_aluno").collect()) == ["a0", "a0", "a1"]
 
 
+def write_events(inbox, number: int) -> None:
+    """Invented events, one in each file."""
+    inbox.mkdir()
+    for n in range(number):
+        (inbox / f"aluno_{n}.json").write_text('{"ano": 2024, "id_aluno": "a%d", "serie": "ã"}' % n, encoding="utf-8")
+
+
+def test_many_event_files_are_drained_in_few_tasks(spark, tmp_path):
+    write_events(tmp_path / "inbox", 300)
+    lake, tracker = fresh_lake(spark), spark.sparkContext.statusTracker()
+    known = next(n for n in range(1 << 30) if all(tracker.getStageInfo(n + m) is None for m in range(2000)))
+    EventDrain(spark, str(tmp_path / "inbox"), lake).run()
+    stages = [tracker.getStageInfo(n) for n in range(known, known + 50)]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 64
+    landed = jobs.read_streamed_bronze(lake)
+    assert {tuple(row) for row in landed.select("id_aluno", "serie").collect()} == {(f"a{n}", "ã") for n in range(300)}
+
+
 def test_gold_is_not_written_when_events_fail_to_land(spark, small):
     lake = fresh_lake(spark)
 
