@@ -21,6 +21,7 @@ from letralake.plans.model import LiteracyModel
 from letralake.sources.lake import BRONZE, GOLD_FACTS, SILVER, Lake
 from letralake.sources.history import keep_load, load_changes
 from letralake.sources.tables import CODE_COLUMNS, CSV_FORMAT, CSV_READING, SOURCE_TABLES, code_entries, load_code_tables, read_table, scan_table, table_path
+from letralake.streaming import jobs as stream_jobs
 from letralake.streaming.events import EventDrain, event_table_stream
 
 
@@ -234,6 +235,14 @@ def test_many_event_files_are_drained_in_few_tasks(spark, tmp_path):
     assert {tuple(row) for row in landed.select("id_aluno", "serie").collect()} == {(f"a{n}", "ã") for n in range(300)}
 
 
+def test_pending_files_are_drained_in_several_batches(spark, tmp_path, monkeypatch):
+    write_events(tmp_path / "inbox", 5)
+    lake = fresh_lake(spark)
+    monkeypatch.setattr(stream_jobs, "FILES_PER_BATCH", 2)
+    assert stream_jobs.drain(spark, str(tmp_path / "inbox"), lake) == [0, 1, 2]
+    assert jobs.read_streamed_bronze(lake).count() == 5
+
+
 def test_gold_is_not_written_when_events_fail_to_land(spark, small):
     lake = fresh_lake(spark)
 
