@@ -162,11 +162,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Lengths are 1 to `capacity`.  Sequences have no gaps and hold no piece in
     part.  Repeated rows are pieces of their own; no pieces give no sequences.
     Token ids (any binary columns) stay where they are while pieces are numbered
-    by length: most pieces of long documents have the same one.
+    by length: most pieces of long documents have the same one.  Half the bytes of an
+    id are zeros, of which zstd leaves less than Spark's usual codec.
     """
     bulky = [name for name, kind in pieces.dtypes if kind == "binary"]
     if bulky:
-        whole = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+        whole = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces", compression="zstd")
         placed = pack_pieces(whole.drop(*bulky), capacity).select("_row", "sequence_id", "offset")
         return whole.join(placed, "_row").drop("_row")
     pieces = stored(pieces, "token-pieces")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from letralake.session import workspace
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     That cuts its lineage, survives lost executors, and tells Spark its real
-    size, so later joins broadcast it only if it is small.
+    size, so later joins broadcast it only if it is small.  `compression` is a
+    Parquet codec other than the session's.
     """
     path = workspace(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,13 @@ def test_packed_sequences_hold_the_texts(spark, documents, texts):
     assert {n: reference.decode(ids[:-1], skip_special_tokens=False) for n, ids in joined.items()} == {n: text or "" for n, text in texts.items()}
 
 
+def test_token_ids_are_stored_small(spark, documents):
+    files = stages.pack_into_sequences(spark, documents, "").inputFiles()
+    groups = [pq.ParquetFile(name.removeprefix("file://")).metadata.row_group(0) for name in files]
+    columns = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert {column.compression for column in columns if column.path_in_schema == "ids"} == {"ZSTD"}
+
+
 def test_packing_plan_is_optimal_on_small_instances():
     """Compares with an exhaustive search over all packings."""
     rng = random.Random(1)
